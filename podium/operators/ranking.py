@@ -37,4 +37,4 @@ def competition_rank(df: DataFrame, key_cols: list[str], name: str = "rank") ->
     ranked_keys = local.join(F.broadcast(offsets), "_part").select(
         *key_cols, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(name)
     )
-    return df.join(ranked_keys, key_cols, "inner")
+    return df.join(ranked_keys, key_cols, "inner").select(*df.columns, name)

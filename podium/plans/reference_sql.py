@@ -21,7 +21,9 @@ def _read(name: str) -> str:
 def reference_sql(query: str) -> str:
     body = _read(f"{query}.sql")
     if body.lower().startswith("-- uses model"):
-        return "WITH " + _read(MODEL_FILE).rstrip().rstrip(",") + "\n" + body.split("\n", 1)[1]
+        rest = body.split("\n", 1)[1].lstrip()
+        joiner = "\n" if rest.upper().startswith("SELECT") else ",\n"
+        return "WITH " + _read(MODEL_FILE).rstrip().rstrip(",") + joiner + rest
     return body
 
 

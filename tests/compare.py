@@ -22,12 +22,8 @@ def duck(sql: str, data_dir: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,6 +33,29 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    """Sort key: floats coarsened so that rounding noise does not reorder rows."""
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, "nan") if math.isnan(v) else (1, round(v, 3)))
+        elif v is None:
+            out.append((0, ""))
+        else:
+            out.append((2, str(type(v)), v))
+    return tuple(out)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
@@ -44,11 +63,8 @@ def rows_of(df):
 def assert_same(df, sql: str, data_dir: str, label: str = ""):
     cols, expected = duck(sql, data_dir)
     assert list(df.columns) == cols, f"{label}: columns {df.columns} != {cols}"
-    got = Counter(rows_of(df))
-    want = Counter(tuple(_norm(v) for v in r) for r in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{label}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
-    )
+    got = sorted(rows_of(df), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    assert len(got) == len(want), f"{label}: {len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{label}: {len(bad)} rows differ, e.g. got {bad[0][0]} expected {bad[0][1]}"
