@@ -24,15 +24,16 @@ def validity_intervals(daily: DataFrame, key: str, day: str, values: list[str])
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def latest_per_key(df: DataFrame, key: str, order_cols: list[str], payload: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key, order_cols: list[str], payload: list[str]) -> DataFrame:
     """Per key, the row that is last by ``order_cols`` (then by payload, for a deterministic pick).
 
     An aggregate (``max`` of a struct), so it combines on the map side before the shuffle.
     """
-    packed = F.struct(*[F.col(c) for c in order_cols], *[F.col(p) for p in payload if p not in order_cols])
-    best = df.groupBy(key).agg(F.max(packed).alias("_w"))
-    cols = order_cols + [p for p in payload if p not in order_cols]
-    return best.select(key, *[F.col("_w")[c].alias(c) for c in cols])
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [p for p in payload if p not in order_cols and p not in keys]
+    packed = F.struct(*[F.col(c) for c in order_cols], *[F.col(p) for p in rest])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
+    return best.select(*keys, *[F.col("_w")[c].alias(c) for c in order_cols + rest])
 
 
 def upsert(target: DataFrame | None, updates: DataFrame, key: str, order_cols: list[str], payload: list[str]) -> DataFrame:

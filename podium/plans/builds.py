@@ -21,8 +21,7 @@ from podium.sources.io import read_feed, read_input, read_table, write_table
 from podium.sources.staging import (
     BRONZE_DIR,
     QUARANTINE_DIR,
-    VersionedTable,
-    merge_day,
+    KeyedDayTable,
     replace_day_partitions,
     staged_days,
 )
@@ -184,20 +183,24 @@ def day_medals(feed: DataFrame) -> DataFrame:
     return rows.withColumn("id_medalla", surrogate_key("wikidata_id_atleta", "wikidata_id_evento"))
 
 
-def incremental_medal_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge each staged day, in day order, into a medal table keyed by ``id_medalla``.
+def incremental_medal_upsert(spark: SparkSession, data_dir: str, target: str | None = None, day=None) -> DataFrame:
+    """Merge staged days into a medal table keyed by ``id_medalla``; later deliveries replace earlier ones.
 
-    A key's row is replaced by a row of a later day, or of the same day with a
-    later extraction time. Each merge writes a new committed version; a day that
-    is already committed is skipped, so rerunning is a no-op.
+    A key's row is replaced by a row of a later staged day, or of the same day
+    with a later extraction time. With ``day``, only that day is merged; without,
+    every staged day is merged, each into its own delta partition, in one job.
+    Rerunning a merged day rewrites the same partition, a no-op. The merged days
+    are then compacted into a snapshot, which is returned.
     """
     root = target or new_work_dir(spark, "medal-upsert")
-    table = VersionedTable(spark, root)
+    table = KeyedDayTable(spark, f"{root}/medal_table", "id_medalla", ["stage_day", "extracted_at"], MEDAL_TABLE_PAYLOAD)
     feed = read_feed(spark, data_dir)
-    for day in staged_days(feed):
-        rows = day_medals(feed.where(F.col("stage_day") == F.lit(day)))
-        merge_day(table, rows, str(day), "id_medalla", ["stage_day", "extracted_at"], MEDAL_TABLE_PAYLOAD)
+    if day is not None:
+        feed = feed.where(F.col("stage_day") == F.lit(day).cast("date"))
+    table.merge(day_medals(feed))
+    table.compact()
+    columns = ["id_medalla", *MEDAL_TABLE_PAYLOAD, "stage_day", "extracted_at"]
     current = table.read()
     if current is None:
-        return spark.createDataFrame([], day_medals(feed).select("id_medalla", *MEDAL_TABLE_PAYLOAD, "stage_day", "extracted_at").schema)
-    return current.select("id_medalla", *MEDAL_TABLE_PAYLOAD, "stage_day", "extracted_at")
+        return spark.createDataFrame([], day_medals(feed).select(*columns).schema)
+    return current.select(*columns)

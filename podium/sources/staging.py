@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.history import upsert
+from podium.operators.history import latest_per_key
 
 BRONZE_DIR = "bronze_medalists_raw"
 QUARANTINE_DIR = "bronze_medalists_rejected"
@@ -35,59 +36,66 @@ def staged_days(feed: DataFrame) -> list:
     return [r[0] for r in feed.select("stage_day").distinct().orderBy("stage_day").collect()]
 
 
-class VersionedTable:
-    """A Parquet table stored as immutable versions plus an append-only commit log.
+class KeyedDayTable:
+    """A keyed table merged day by day, stored as per-day deltas plus compacted snapshots.
 
-    Readers take the highest committed version. A writer writes
-    ``versions/v=N`` completely, then appends one commit row; a version without a
-    commit row is ignored and overwritten by the next attempt.
+    Merging a day writes that day's winning row per key into its own partition
+    (``deltas/stage_day=D``), replacing only that partition, so a day's merge costs
+    in proportion to the day, not to the table, and rerunning a day rewrites the
+    same partition (a no-op). The table is read as the base snapshot plus the
+    newer deltas, keeping per key the row that is last by ``order_cols``.
+    :meth:`compact` folds the deltas into a new snapshot (``snapshots/upto=D``,
+    published atomically at job commit) to keep reads short.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str, order_cols: list[str], payload: list[str], day_col: str = "stage_day"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_commits"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/v={version:06d}"
-
-    def commits(self) -> DataFrame | None:
+        self.key = key
+        self.order_cols = order_cols
+        self.payload = payload
+        self.day_col = day_col
+        self.delta_path = f"{self.root}/deltas"
+        self.snapshot_path = f"{self.root}/snapshots"
+
+    def _columns(self) -> list[str]:
+        return [self.key, *self.order_cols, *[p for p in self.payload if p not in self.order_cols]]
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge the rows of one or more days: one delta partition per day present in ``rows``."""
+        per_day = rows.select(*self._columns()).withColumn("_day", F.col(self.day_col))
+        winners = latest_per_key(per_day, [self.key, "_day"], self.order_cols, self.payload)
+        replace_day_partitions(winners.withColumnRenamed("_day", "delta_day"), self.delta_path, "delta_day")
+
+    def _read_optional(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def current_version(self) -> int | None:
-        log = self.commits()
-        if log is None:
+            return self.spark.read.parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
             return None
-        return log.agg(F.max("version")).first()[0]
-
-    def committed_labels(self) -> set:
-        log = self.commits()
-        if log is None:
-            return set()
-        return {r[0] for r in log.select("label").distinct().collect()}
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        return None if version is None else self.spark.read.parquet(self._version_path(version))
-
-    def commit(self, df: DataFrame, label: str) -> int:
-        version = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        row = self.spark.createDataFrame(
-            [(version, label, dt.datetime.now(dt.timezone.utc))], "version int, label string, committed_at timestamp"
-        )
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
-
-
-def merge_day(table: VersionedTable, day_rows: DataFrame, label: str, key: str, order_cols: list[str], payload: list[str]) -> int | None:
-    """Upsert one day's rows into the table; a day already committed is skipped (a no-op)."""
-    if label in table.committed_labels():
-        return None
-    merged = upsert(table.read(), day_rows, key, order_cols, payload)
-    return table.commit(merged, label)
+        snaps = self._read_optional(self.snapshot_path)
+        deltas = self._read_optional(self.delta_path)
+        if snaps is None and deltas is None:
+            return None
+        parts = []
+        upto = None
+        if snaps is not None:
+            upto = snaps.select(F.max("upto")).scalar()
+            parts.append(snaps.where(F.col("upto") == upto).select(*self._columns()))
+        if deltas is not None:
+            newer = deltas if upto is None else deltas.where(F.col("delta_day") > upto)
+            parts.append(newer.select(*self._columns()))
+        both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_per_key(both, [self.key], self.order_cols, self.payload)
+
+    def compact(self) -> None:
+        """Write the current table as a new snapshot covering every merged day."""
+        deltas = self._read_optional(self.delta_path)
+        if deltas is None:
+            return
+        last_day = deltas.agg(F.max("delta_day")).first()[0]
+        current = self.read().withColumn("upto", F.lit(last_day).cast("date"))
+        replace_day_partitions(current, self.snapshot_path, "upto")
