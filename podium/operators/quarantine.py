@@ -42,8 +42,12 @@ def rejection_reason(name="medalist_name", medal="medal", accepted=MEDAL_TYPES)
 
 
 def accept(df: DataFrame, name="medalist_name", medal="medal", accepted=MEDAL_TYPES) -> DataFrame:
-    """Rows passing every rule."""
-    return df.where(accepted_condition(name, medal, accepted))
+    """Rows passing every rule.
+
+    Written as a plain ``IS NOT NULL AND IN`` filter (a NULL medal fails it just
+    the same), so both predicates reach the Parquet scan as pushed filters.
+    """
+    return df.where(F.col(name).isNotNull() & F.col(medal).isin(*accepted))
 
 
 def quarantine(df: DataFrame, name="medalist_name", medal="medal", accepted=MEDAL_TYPES) -> DataFrame:

@@ -12,59 +12,30 @@ from podium.schema import FEED_COLUMNS, MISSING
 def feed_missing_profile(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
     """Per feed column: rows, real NULLs, ``'NA'``, ``''``, all-space values, and distinct other values.
 
-    The four missing kinds are counted for all columns in one aggregate pass. The
-    distinct count unpivots only the remaining values to ``(column, value)`` and
-    reduces them with a partial aggregate before the shuffle, so a column with a
-    hot value does not overload a task.
+    The feed is unpivoted to ``(column, value)`` and counted per distinct pair;
+    the partial aggregate before the shuffle collapses repeated values, so even a
+    column with one hot value sends one row per task. Every figure then follows
+    from the small per-value counts: the missing kinds are sums over the special
+    values, and the distinct count is the number of other values.
     """
-
-    def kinds(c):
-        v = F.col(c)
-        return {
-            "nulos": v.isNull(),
-            "na": v == F.lit(MISSING),
-            "vacios": v == F.lit(""),
-            "solo_espacios": v.rlike("^ +$"),
-        }
-
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        for k, cond in kinds(c).items():
-            aggs.append(F.count_if(cond).alias(f"{k}_{i}"))
-    wide = feed.agg(*aggs)
-    counts = wide.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col("_rows").cast("bigint").alias("filas"),
-                        *[F.col(f"{k}_{i}").cast("bigint").alias(k) for k in ("nulos", "na", "vacios", "solo_espacios")],
-                    )
-                    for i, c in enumerate(columns)
-                ]
-            )
-        )
-    )
-    other = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.when(~F.coalesce(kinds(c)["na"] | kinds(c)["vacios"] | kinds(c)["solo_espacios"], F.lit(True)), F.col(c)).alias(
-                    "value"
-                ),
-            )
-            for c in columns
-        ]
-    )
-    values = feed.select(F.inline(other)).where(F.col("value").isNotNull())
-    distinct = values.select("column_name", "value").distinct().groupBy(F.col("column_name").alias("_c")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("distintos")
+    pairs = feed.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
     )
-    out = counts.join(distinct, counts["column_name"] == distinct["_c"], "left")
-    return out.select(
-        "column_name", "filas", "nulos", "na", "vacios", "solo_espacios",
-        F.coalesce("distintos", F.lit(0)).cast("bigint").alias("distintos"),
+    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    v = F.col("value")
+    spaces = v.rlike("^ +$")
+    other = v.isNotNull() & (v != F.lit(MISSING)) & (v != F.lit("")) & ~spaces
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("filas"),
+        total(v.isNull()).alias("nulos"),
+        total(v == F.lit(MISSING)).alias("na"),
+        total(v == F.lit("")).alias("vacios"),
+        total(spaces).alias("solo_espacios"),
+        F.count_if(other).cast("bigint").alias("distintos"),
     )
 
 
