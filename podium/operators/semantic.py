@@ -96,3 +96,65 @@ def date_drilldown(df: DataFrame, date_col: str, measures: dict) -> DataFrame:
         .otherwise("total")
     )
     return rolled.select(level.alias("nivel"), "anio", "trimestre", "mes", "dia", *measures.keys())
+
+
+def exclude(df: DataFrame, col: str, values) -> DataFrame:
+    """Inverted selection: drop rows whose value is one of ``values`` (NULL values are kept)."""
+    return df.where(~F.coalesce(F.col(col).isin(*values), F.lit(False)))
+
+
+def join_calendar(df: DataFrame, date_col: str, days: DataFrame, day_col: str = "fecha") -> DataFrame:
+    """Left-join a day calendar on the date part of ``date_col``.
+
+    The calendar is at most one row per day of a bounded year range, so it is
+    broadcast; every row of ``df`` is kept.
+    """
+    cal = days.withColumnRenamed(day_col, "_day")
+    out = df.join(F.broadcast(cal), F.to_date(F.col(date_col)) == F.col("_day"), "left")
+    return out.drop("_day")
+
+
+def summarize(df: DataFrame, measures: dict, by=(), totals: bool = False) -> DataFrame:
+    """Evaluate named aggregate measures per group, optionally with subtotals and a grand total.
+
+    With ``totals``, groups form a rollup over ``by`` (totals are recomputed from
+    rows, never summed from group values, so distinct counts stay exact) and a
+    ``nivel`` column gives the number of grouping columns in effect.
+    """
+    by = list(by)
+    aggs = [m.alias(n) for n, m in measures.items()]
+    if not by:
+        return df.agg(*aggs)
+    if not totals:
+        return df.groupBy(*by).agg(*aggs)
+    rolled = df.rollup(*by).agg(*aggs, F.grouping_id().alias("_g"))
+    level = F.lit(len(by)) - F.bit_count(F.col("_g"))
+    return rolled.select(*by, level.cast("int").alias("nivel"), *measures.keys())
+
+
+def fact_measures(dim_pais: DataFrame | None = None, ref_year: int = 2024) -> dict:
+    """The semantic model's named measures as aggregate Columns over the fact (with athlete sex joined).
+
+    ``paises`` counts country names of the country dimension (not of the fact),
+    so it is only included when the dimension is given.
+    """
+    from podium.functions.dates import age_at
+
+    total = count_rows()
+    out = {
+        "total": total,
+        "atletas": F.count_distinct("id_atleta"),
+        "deportes": distinct_count_with_nulls("nombre_deporte"),
+        "oro": F.count_if(F.col("tipo_medalla") == "gold"),
+        "plata": F.count_if(F.col("tipo_medalla") == "silver"),
+        "bronce": F.count_if(F.col("tipo_medalla") == "bronze"),
+        "edad_media": F.avg(age_at("fecha_nacimiento", ref_year)),
+        "femeninas": F.count_if(F.col("sexo") == "female"),
+        "masculinas": F.count_if(F.col("sexo") == "male"),
+        "cuota_femenina": safe_ratio(F.count_if(F.col("sexo") == "female"), total),
+        "medallas_por_atleta": safe_ratio(total, F.count_distinct("id_atleta")),
+        "cuota_oro": safe_ratio(F.count_if(F.col("tipo_medalla") == "gold"), total),
+    }
+    if dim_pais is not None:
+        out["paises"] = dim_pais.select(distinct_count_with_nulls("nombre")).scalar()
+    return out

@@ -18,6 +18,9 @@ from podium.operators.semantic import (
     count_rows,
     date_drilldown,
     distinct_count_with_nulls,
+    exclude,
+    fact_measures,
+    summarize,
     ratio_or_null,
     safe_ratio,
 )
@@ -45,26 +48,17 @@ def kpi_cards(fact: DataFrame, dim_pais: DataFrame) -> DataFrame:
     )
 
 
+MEASURE_ORDER = [
+    "total", "atletas", "paises", "deportes", "oro", "plata", "bronce", "edad_media",
+    "femeninas", "masculinas", "cuota_femenina", "medallas_por_atleta", "cuota_oro",
+]
+
+
 def measure_summary(fact: DataFrame, dim_pais: DataFrame) -> DataFrame:
     """All thirteen measures over the whole fact, as one row."""
-    agg = fact.agg(
-        count_rows().alias("total"),
-        F.count_distinct("id_atleta").alias("atletas"),
-        countries_represented(dim_pais).cast("bigint").alias("paises"),
-        distinct_count_with_nulls("nombre_deporte").alias("deportes"),
-        F.count_if(_is("tipo_medalla", "gold")).alias("oro"),
-        F.count_if(_is("tipo_medalla", "silver")).alias("plata"),
-        F.count_if(_is("tipo_medalla", "bronze")).alias("bronce"),
-        F.avg(age_at("fecha_nacimiento")).alias("edad_media"),
-        F.count_if(_is("sexo", "female")).alias("femeninas"),
-        F.count_if(_is("sexo", "male")).alias("masculinas"),
-    )
-    return agg.select(
-        "*",
-        safe_ratio("femeninas", "total").alias("cuota_femenina"),
-        safe_ratio("total", "atletas").alias("medallas_por_atleta"),
-        safe_ratio("oro", "total").alias("cuota_oro"),
-    )
+    measures = fact_measures(dim_pais)
+    out = summarize(fact, {name: measures[name] for name in MEASURE_ORDER})
+    return out.withColumn("paises", F.col("paises").cast("bigint"))
 
 
 def medals_by_sport(fact: DataFrame) -> DataFrame:
@@ -73,7 +67,7 @@ def medals_by_sport(fact: DataFrame) -> DataFrame:
 
 def medals_by_age_band(fact: DataFrame) -> DataFrame:
     banded = fact.select(age_band(age_at("fecha_nacimiento")).alias("banda_edad"))
-    kept = banded.where(F.col("banda_edad").isNotNull() & (F.col("banda_edad") != BLANK_DATE_BAND))
+    kept = exclude(banded.where(F.col("banda_edad").isNotNull()), "banda_edad", [BLANK_DATE_BAND])
     return kept.groupBy("banda_edad").agg(count_rows().alias("medallas")).orderBy("banda_edad")
 
 

@@ -115,3 +115,27 @@ def test_date_drilldown_levels(spark):
     assert out[("trimestre", 2001, 1, None, None)] == 2
     assert out[("mes", 2001, 4, 11, None)] == 1
     assert out[("dia", 2001, 1, 3, 4)] == 2
+
+
+def test_summarize_with_totals_and_exclude(spark):
+    from podium.operators.semantic import exclude, summarize
+
+    df = spark.createDataFrame(
+        [("a", "x", 1), ("a", "y", 1), ("b", "x", 2), ("b", None, 3)], "g string, h string, v int"
+    )
+    out = summarize(df, {"n": F.count(F.lit(1)), "d": F.count_distinct("v")}, ["g", "h"], totals=True)
+    got = {(r.g, r.h, r.nivel): (r.n, r.d) for r in out.collect()}
+    assert got[(None, None, 0)] == (4, 3)
+    assert got[("a", None, 1)] == (2, 1)
+    assert got[("b", None, 2)] == (1, 1)
+    kept = exclude(df, "h", ["x"]).collect()
+    assert sorted((r.g, r.h) for r in kept) == sorted([("a", "y"), ("b", None)], key=str)
+
+
+def test_join_calendar_keeps_rows(spark):
+    from podium.operators.semantic import join_calendar
+
+    df = spark.createDataFrame([("2001-03-04",), (None,)], "d string").select(F.to_date("d").alias("d"))
+    out = join_calendar(df, "d", calendar(df, "d")).collect()
+    assert len(out) == 2
+    assert {r.mes for r in out} == {"marzo", None}
