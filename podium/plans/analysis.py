@@ -3,7 +3,7 @@ birthplace region imputation and country attribute history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.cleanse import clean
@@ -195,3 +195,26 @@ def country_history_snapshot(bronze_with_time: DataFrame) -> DataFrame:
     )
     versions = validity_intervals(daily, "wikidata_id_pais", "stage_day", COUNTRY_ATTRIBUTES)
     return versions.select("wikidata_id_pais", *COUNTRY_ATTRIBUTES, "valid_from", "valid_to", "is_current")
+
+
+def country_medal_progression(bronze_with_time: DataFrame) -> DataFrame:
+    """Medals per country and staged day, with the running total over the staging period.
+
+    Medal rows are accepted rows with athlete and event ids (repeats kept), the
+    country defaulting to the unknown member. Rows are first counted per
+    (country, day); the running total is a window over at most one row per day
+    of each country.
+    """
+    rows = bronze_with_time.where(clean("medalist_wikidata_id").isNotNull() & clean("event_wikidata_id").isNotNull())
+    per_day = rows.groupBy(
+        F.coalesce(clean("country_medal_wikidata_id"), F.lit(UNKNOWN_KEY)).alias("wikidata_id_pais"), "stage_day"
+    ).agg(F.count(F.lit(1)).alias("medallas_dia"))
+    running = F.sum("medallas_dia").over(
+        Window.partitionBy("wikidata_id_pais").orderBy("stage_day").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return per_day.select(
+        "wikidata_id_pais",
+        "stage_day",
+        F.col("medallas_dia").cast("bigint").alias("medallas_dia"),
+        running.cast("bigint").alias("medallas_acumuladas"),
+    )

@@ -296,6 +296,10 @@ def approx_median_age_by_sport(spark, data_dir):
     return R.approx_median_age_by_sport(_model(spark, data_dir).fact_core)
 
 
+def country_medal_progression(spark, data_dir):
+    return A.country_medal_progression(accept(read_feed(spark, data_dir)))
+
+
 def country_history_snapshot(spark, data_dir):
     return A.country_history_snapshot(accept(read_feed(spark, data_dir)))
 
@@ -317,3 +321,7 @@ def duplicate_delivery_report(spark, data_dir):
 
 def manifest_reconcile(spark, data_dir):
     return MON.manifest_reconcile(read_input(spark, data_dir, "stage_manifest"), read_feed(spark, data_dir))
+
+
+def delivery_delay_profile(spark, data_dir):
+    return MON.delivery_delay_profile(read_feed(spark, data_dir))

@@ -105,3 +105,20 @@ def manifest_reconcile(manifest: DataFrame, feed: DataFrame) -> DataFrame:
         delivered_rows.alias("delivered_rows"),
         status.alias("status"),
     )
+
+
+def delivery_delay_profile(feed: DataFrame) -> DataFrame:
+    """Per staged day, how many rows arrived 0, 1, 2, ... days after their extraction day (UTC).
+
+    Shows how late the source delivers, which sets the late-row threshold of the
+    streaming daily counts. ``cuota`` is the share of the staged day's rows.
+    """
+    delay = F.datediff(F.col("stage_day"), F.to_date("extracted_at"))
+    per = feed.groupBy("stage_day", delay.alias("retraso_dias")).agg(F.count(F.lit(1)).alias("filas"))
+    day_rows = F.sum("filas").over(Window.partitionBy("stage_day"))
+    return per.select(
+        "stage_day",
+        F.col("retraso_dias").cast("int").alias("retraso_dias"),
+        F.col("filas").cast("bigint").alias("filas"),
+        (F.col("filas") / day_rows).alias("cuota"),
+    )
