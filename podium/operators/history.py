@@ -1,4 +1,4 @@
-"""History and incremental merges: validity intervals of changing attributes and keyed upserts."""
+"""History: validity intervals of changing attributes, and the latest row per key."""
 
 from __future__ import annotations
 
@@ -34,15 +34,3 @@ def latest_per_key(df: DataFrame, key, order_cols: list[str], payload: list[str]
     packed = F.struct(*[F.col(c) for c in order_cols], *[F.col(p) for p in rest])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
     return best.select(*keys, *[F.col("_w")[c].alias(c) for c in order_cols + rest])
-
-
-def upsert(target: DataFrame | None, updates: DataFrame, key: str, order_cols: list[str], payload: list[str]) -> DataFrame:
-    """Merge ``updates`` into ``target`` by ``key``: a row replaces the incumbent only when later by ``order_cols``.
-
-    Rerunning the same updates gives the same table (the merge is a per-key max).
-    """
-    incoming = latest_per_key(updates, key, order_cols, payload)
-    if target is None:
-        return incoming
-    both = target.select(key, *order_cols, *[p for p in payload if p not in order_cols]).unionByName(incoming)
-    return latest_per_key(both, key, order_cols, payload)

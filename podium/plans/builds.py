@@ -23,7 +23,6 @@ from podium.sources.staging import (
     QUARANTINE_DIR,
     KeyedDayTable,
     replace_day_partitions,
-    staged_days,
 )
 
 LAYERS = [("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)]

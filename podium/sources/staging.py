@@ -1,16 +1,13 @@
-"""Staged loads: daily bronze partitions and a versioned, keyed medal table merged day by day.
+"""Staged loads: day partitions replaced atomically, and a keyed table merged day by day.
 
-Writes go to new folders and are published only when complete: Spark's file
-committer moves a partition into place at job commit, and the medal table
-records a version in its commit log only after the version's files are written.
-A stop midway therefore leaves the previous state readable and a rerun
-replaces the unfinished files.
+Partitions are written through Spark's file committer with dynamic partition
+overwrite: a job's new day partitions replace the old ones only at job commit,
+so a stop midway leaves the previous state readable, and a rerun of a day
+replaces that day's partition and nothing else.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """Jobs with side effects or without exact SQL: staged loads, merges, CSV, streams, builds, sketches."""
 
-import datetime as dt
 import os
 import tempfile
 
