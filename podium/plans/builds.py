@@ -4,6 +4,7 @@ daily staged loads and the incremental medal merge."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from podium.plans.bronze import bronze_medalists_raw, bronze_medalists_rejected
 from podium.plans.model import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, MedalModel
 from podium.schema import UNKNOWN_KEY
 from podium.session import new_work_dir
-from podium.sources.io import read_feed, read_input, read_table, write_table
+from podium.sources.io import read_feed, read_input, write_table
 from podium.sources.staging import (
     BRONZE_DIR,
     QUARANTINE_DIR,
@@ -27,6 +28,24 @@ from podium.sources.staging import (
 
 LAYERS = [("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)]
 
+# Tables of a layer that can be written at the same time: each wave reads only
+# tables written by earlier waves (the fact needs the four dimensions).
+WAVES = {
+    "bronze": [BRONZE_TABLES],
+    "silver": [SILVER_TABLES],
+    "gold": [[t for t in GOLD_TABLES if t != "fact_medalla"], ["fact_medalla"]],
+}
+
+# Independent tables written concurrently, as separate Spark jobs sharing the cluster.
+BUILD_THREADS = 4
+
+
+def _write_wave(spark: SparkSession, model: MedalModel, names: list[str], root: str, threads: int) -> dict:
+    """Write the tables of one wave concurrently; returns them read back from storage."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names)))) as pool:
+        paths = dict(zip(names, pool.map(lambda n: write_table(model.table(n), root, n), names)))
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
 
 def build_tables(
     spark: SparkSession,
@@ -35,27 +54,30 @@ def build_tables(
     rules: DataFrame | None = None,
     stop_on_error: bool = True,
     loaded_at: dt.datetime | None = None,
+    threads: int = BUILD_THREADS,
 ) -> dict:
     """Write the bronze, silver and gold tables layer by layer under ``root``.
 
     Each layer is built from the previous layer's written tables (read back), so
     every table is computed once and later layers start from a short lineage.
+    Independent tables of a layer are written by ``threads`` concurrent jobs.
     With ``rules``, the checks on a layer's tables run right after it is written;
     an error-level failure stops the later layers when ``stop_on_error``, while
     warnings never do. Returns ``{"tables": {name: df}, "checks": df or None,
     "stopped_after": layer or None}``.
     """
     rule_list = C.load_rules(rules) if rules is not None else []
+    if loaded_at is None:
+        loaded_at = dt.datetime.now(dt.timezone.utc)
     stored = {"medal_feed": feed}
     model = MedalModel(feed, loaded_at)
     summaries = []
     stopped = None
     for layer, names in LAYERS:
-        for name in names:
-            write_table(model.table(name), root, name)
-            stored[name] = read_table(spark, root, name)
-        model = MedalModel.from_tables(stored)
-        model.loaded_at = loaded_at
+        for wave in WAVES[layer]:
+            stored.update(_write_wave(spark, model, wave, root, threads))
+            model = MedalModel.from_tables(stored)
+            model.loaded_at = loaded_at
         if rule_list:
             layer_tables = set(names) | ({"source"} if layer == "bronze" else set())
             layer_rules = [r for r in rule_list if r["table_name"] in layer_tables]
@@ -151,7 +173,7 @@ def daily_stage_load(spark: SparkSession, data_dir: str, day=None, target: str |
     copy of the day's rows. Returns the bronze rows of the loaded days.
     """
     root = target or new_work_dir(spark, "stage")
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
     feed = read_feed(spark, data_dir)
     if day is not None:
         feed = feed.where(F.col("stage_day") == F.lit(day).cast("date"))
