@@ -24,8 +24,14 @@ from podium.plans.builds import (
     full_build,
     incremental_medal_upsert,
 )
+from pyspark.sql import functions as F
+
+from podium.functions.cleanse import clean
+from podium.operators.semantic import bounds, calendar, distinct_count_with_nulls, fact_measures, join_calendar, summarize
 from podium.plans.model import TABLE_KEYS, MedalModel
-from podium.sources.io import read_feed, read_input
+from podium.schema import FEED_COLUMNS, STAGING_COLUMNS
+from podium.session import new_work_dir
+from podium.sources.io import read_feed, read_input, write_table
 
 __all__ = ["bi_refresh", "check_suite", "daily_stage_load", "full_build", "incremental_medal_upsert"]
 
@@ -325,3 +331,100 @@ def manifest_reconcile(spark, data_dir):
 
 def delivery_delay_profile(spark, data_dir):
     return MON.delivery_delay_profile(read_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- operators as jobs over the feed
+
+
+def clean_feed(spark, data_dir):
+    """The whole feed with the missing sentinel ``'NA'`` turned into NULL in every text column."""
+    feed = read_feed(spark, data_dir)
+    return feed.select(*[clean(c).alias(c) for c in FEED_COLUMNS], *STAGING_COLUMNS)
+
+
+def table_scan(spark, data_dir):
+    """A full scan of the staged feed with its declared all-text schema."""
+    return read_feed(spark, data_dir)
+
+
+def table_materialize(spark, data_dir, target=None):
+    """Write the medal fact as a table under ``target`` (or a fresh work folder) and read it back."""
+    root = target or new_work_dir(spark, "tables")
+    return spark.read.parquet(write_table(_model(spark, data_dir).fact_medalla, root, "fact_medalla"))
+
+
+def calendar_join(spark, data_dir):
+    """Each fact row with the calendar attributes of the athlete's birth date (NULL when undated)."""
+    m = _model(spark, data_dir)
+    return join_calendar(m.fact_medalla, "fecha_nacimiento", calendar(m.dim_atleta, "fecha_nacimiento"))
+
+
+def date_bounds(spark, data_dir):
+    """Earliest and latest birth date among the athletes."""
+    return bounds(_model(spark, data_dir).dim_atleta, "fecha_nacimiento").select(
+        F.col("lo").alias("fecha_min"), F.col("hi").alias("fecha_max")
+    )
+
+
+def measures_by(spark, data_dir):
+    """The fact's measures per sport and medal type, with sport subtotals and a grand total."""
+    measures = fact_measures()
+    return summarize(_model(spark, data_dir).fact_core, measures, ["nombre_deporte", "tipo_medalla"], totals=True)
+
+
+def _measure(spark, data_dir, name):
+    m = _model(spark, data_dir)
+    measures = fact_measures(m.dim_pais)
+    return m.fact_core.agg(measures[name].alias(name))
+
+
+def total_medals(spark, data_dir):
+    return _measure(spark, data_dir, "total")
+
+
+def unique_medalists(spark, data_dir):
+    return _measure(spark, data_dir, "atletas")
+
+
+def countries_represented(spark, data_dir):
+    return _model(spark, data_dir).dim_pais.select(distinct_count_with_nulls("nombre").alias("paises"))
+
+
+def unique_sports(spark, data_dir):
+    return _measure(spark, data_dir, "deportes")
+
+
+def gold_medals(spark, data_dir):
+    return _measure(spark, data_dir, "oro")
+
+
+def silver_medals(spark, data_dir):
+    return _measure(spark, data_dir, "plata")
+
+
+def bronze_medals(spark, data_dir):
+    return _measure(spark, data_dir, "bronce")
+
+
+def mean_age(spark, data_dir):
+    return _measure(spark, data_dir, "edad_media")
+
+
+def female_share(spark, data_dir):
+    return _measure(spark, data_dir, "cuota_femenina")
+
+
+def medals_per_athlete(spark, data_dir):
+    return _measure(spark, data_dir, "medallas_por_atleta")
+
+
+def female_medals(spark, data_dir):
+    return _measure(spark, data_dir, "femeninas")
+
+
+def male_medals(spark, data_dir):
+    return _measure(spark, data_dir, "masculinas")
+
+
+def gold_share(spark, data_dir):
+    return _measure(spark, data_dir, "cuota_oro")
