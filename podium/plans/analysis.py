@@ -45,10 +45,14 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
     case. For fact fields each row has one value, so the kept rows of a selection
     are the disjoint union of the rows of its distinct lower-cased values; for the
     country name, they are the rows of every country id having a matching name.
-    The fact is therefore summarised once per (field, unit, athlete), where a unit
-    is a lower-cased value or a country id, and each selection only joins the
-    units it chose: the fact is never paired with selections row by row, and a
-    row matched by two chosen values still counts once.
+    A unit is such a lower-cased value or country id. The fact is summarised once
+    per (field, unit, athlete), and selections are reduced to their distinct,
+    sorted unit sets before anything meets the fact: however many sessions choose
+    a hot value (a medal type holding a third of the rows), its athletes are
+    expanded once per distinct set, not once per selection. Each set joins the
+    per-athlete summary of its units and is reduced per athlete, so an athlete or
+    row reached through two chosen values still counts once. The fact is never
+    paired with selections row by row.
     """
     flags = [
         F.count(F.lit(1)).alias("_n"),
@@ -56,6 +60,7 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
         F.count_if(F.col("sexo") == "female").alias("_fem"),
         F.count_if(F.col("sexo") == "male").alias("_male"),
     ]
+    sums = ("_n", "_gold", "_fem", "_male")
     unit_rows = fact.select(
         "id_atleta", "tipo_medalla", "sexo", "id_pais",
         F.inline(
@@ -66,7 +71,6 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
         ),
     ).where(F.col("_unit").isNotNull())
     summary = unit_rows.groupBy("_field", "_unit", "id_atleta").agg(*flags)
-
     chosen = selections.select(
         "selection_id", F.col("field").alias("_field"), F.explode("chosen").alias("_value")
     ).select("selection_id", "_field", F.lower("_value").alias("_lv"))
@@ -79,17 +83,25 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
     country_units = chosen.where(F.col("_field") == COUNTRY_NAME_FIELD).join(
         names, F.col("_lv") == F.col("_lname"), "inner"
     ).select("selection_id", "_field", "_unit")
-    units = fact_units.unionByName(country_units).distinct()
-
-    per_athlete = units.join(summary, ["_field", "_unit"], "inner").groupBy("selection_id", "id_atleta").agg(
-        *[F.sum(c).alias(c) for c in ("_n", "_gold", "_fem", "_male")]
+    units = fact_units.unionByName(country_units).where(F.col("_unit").isNotNull())
+    sel_sets = units.groupBy("selection_id", "_field").agg(F.sort_array(F.collect_set("_unit")).alias("_set"))
+    sets = sel_sets.select("_field", "_set").distinct()
+
+    set_units = sets.select("_field", "_set", F.explode("_set").alias("_unit"))
+    set_measures = (
+        set_units.join(summary, ["_field", "_unit"], "inner")
+        .groupBy("_field", "_set", "id_atleta")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+        .groupBy("_field", "_set")
+        .agg(*[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("_athletes"))
     )
-    filtered = per_athlete.groupBy("selection_id").agg(
-        F.sum("_n").alias("medallas"),
-        F.count(F.lit(1)).alias("atletas"),
-        F.sum("_gold").alias("_gold"),
-        F.sum("_fem").alias("femeninas"),
-        F.sum("_male").alias("masculinas"),
+    filtered = sel_sets.join(set_measures, ["_field", "_set"], "inner").select(
+        "selection_id",
+        F.col("_n").alias("medallas"),
+        F.col("_athletes").alias("atletas"),
+        "_gold",
+        F.col("_fem").alias("femeninas"),
+        F.col("_male").alias("masculinas"),
     )
     per_athlete_all = fact.groupBy("id_atleta").agg(*flags)
     overall = {
