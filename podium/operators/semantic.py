@@ -106,11 +106,11 @@ def exclude(df: DataFrame, col: str, values) -> DataFrame:
 def join_calendar(df: DataFrame, date_col: str, days: DataFrame, day_col: str = "fecha") -> DataFrame:
     """Left-join a day calendar on the date part of ``date_col``.
 
-    The calendar is at most one row per day of a bounded year range, so it is
-    broadcast; every row of ``df`` is kept.
+    Every row of ``df`` is kept. The calendar holds one row per day of the data's
+    year span; adaptive execution broadcasts it once it has measured it small.
     """
     cal = days.withColumnRenamed(day_col, "_day")
-    out = df.join(F.broadcast(cal), F.to_date(F.col(date_col)) == F.col("_day"), "left")
+    out = df.join(cal, F.to_date(F.col(date_col)) == F.col("_day"), "left")
     return out.drop("_day")
 
 
