@@ -11,8 +11,10 @@ its batch id, which makes a replayed batch replace its own earlier output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.functions.cleanse import clean
 from podium.operators.quarantine import accept, quarantine
@@ -43,9 +45,21 @@ def _batch_writer(path: str):
     return write
 
 
-def latest_by_batch(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A sink folder's rows, or no rows when nothing was ever written to it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_by_batch(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """Per key, the row of the highest batch id in a ``foreachBatch`` update log."""
-    log = spark.read.parquet(path)
+    if schema is not None:
+        schema = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
+    log = _read_or_empty(spark, path, schema) if schema is not None else spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return best.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
@@ -84,7 +98,7 @@ def stream_country_medal_counts(spark: SparkSession, landing_dir: str, out_dir:
         .foreachBatch(_batch_writer(log))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/counts")
     )
-    return latest_by_batch(spark, log, ["wikidata_id_pais", "tipo"])
+    return latest_by_batch(spark, log, ["wikidata_id_pais", "tipo"], counts.schema)
 
 
 def stream_dedup_deliveries(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -104,7 +118,8 @@ def stream_dedup_deliveries(spark: SparkSession, landing_dir: str, out_dir: str,
         .foreachBatch(_batch_writer(log))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/dedup")
     )
-    keyed = spark.read.parquet(log).withColumn("_content", F.struct(*FEED_COLUMNS))
+    log_schema = T.StructType(firsts.schema.fields + [T.StructField("batch_id", T.IntegerType())])
+    keyed = _read_or_empty(spark, log, log_schema).withColumn("_content", F.struct(*FEED_COLUMNS))
     best = keyed.groupBy("_content").agg(
         F.min("first_stage_day").alias("first_stage_day"), F.min("first_extracted_at").alias("first_extracted_at")
     )
@@ -138,10 +153,10 @@ def stream_daily_medals(spark: SparkSession, landing_dir: str, out_dir: str, fil
         .option("checkpointLocation", f"{out_dir}/_checkpoints/late")
         .outputMode("append")
     )
-    counts = latest_by_batch(spark, log, ["dia", "tipo"]).select(
+    counts = latest_by_batch(spark, log, ["dia", "tipo"], on_time.schema).select(
         "dia", "tipo", F.lit(False).alias("late"), F.col("medallas").cast("bigint").alias("medallas")
     )
-    late = spark.read.parquet(f"{out_dir}/late_rows").groupBy(
+    late = _read_or_empty(spark, f"{out_dir}/late_rows", source.schema).groupBy(
         F.to_date("extracted_at").alias("dia"), F.col("medal").alias("tipo")
     ).agg(F.count(F.lit(1)).cast("bigint").alias("medallas")).select("dia", "tipo", F.lit(True).alias("late"), "medallas")
     return counts.unionByName(late)

@@ -191,3 +191,16 @@ def test_region_medal_rollup_matches_brute_force(spark, small):
                 if n in want:
                     want[n] += 1
     assert got == want
+
+
+def test_streams_on_a_landing_without_accepted_rows(spark):
+    # Made-up rows that all fail the bronze rules.
+    rows = [row(medal="platinum"), row(medalist_name=None)]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    make_feed(spark, rows).write.parquet(f"{landing}/2024-07-24")
+    counts = FS.stream_country_medal_counts(spark, landing, tempfile.mkdtemp(prefix="stream-"))
+    assert counts.count() == 0
+    daily = FS.stream_daily_medals(spark, landing, tempfile.mkdtemp(prefix="stream-"))
+    assert daily.count() == 0
+    dedup = FS.stream_dedup_deliveries(spark, landing, tempfile.mkdtemp(prefix="stream-"))
+    assert dedup.count() == 2
