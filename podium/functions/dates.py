@@ -39,3 +39,9 @@ def month_name(month, names=SPANISH_MONTHS) -> Column:
 def quarter_label(quarter) -> Column:
     """``'Qtr n'`` for quarter number n."""
     return F.concat(F.lit("Qtr "), _col(quarter).cast("string"))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))

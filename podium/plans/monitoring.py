@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.functions.dates import utc_date
 from podium.operators.quarantine import accepted_condition, rejection_reason
 from podium.schema import FEED_COLUMNS, MISSING
 
@@ -113,7 +114,7 @@ def delivery_delay_profile(feed: DataFrame) -> DataFrame:
     Shows how late the source delivers, which sets the late-row threshold of the
     streaming daily counts. ``cuota`` is the share of the staged day's rows.
     """
-    delay = F.datediff(F.col("stage_day"), F.to_date("extracted_at"))
+    delay = F.datediff(F.col("stage_day"), utc_date("extracted_at"))
     per = feed.groupBy("stage_day", delay.alias("retraso_dias")).agg(F.count(F.lit(1)).alias("filas"))
     day_rows = F.sum("filas").over(Window.partitionBy("stage_day"))
     return per.select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.functions.cleanse import clean
+from podium.functions.dates import utc_date
 from podium.operators.quarantine import accept, quarantine
 from podium.schema import FEED_COLUMNS, STAGED_FEED_SCHEMA, STAGING_COLUMNS, UNKNOWN_KEY
 
@@ -128,7 +129,7 @@ def stream_dedup_deliveries(spark: SparkSession, landing_dir: str, out_dir: str,
 
 def late_flag(max_delay_days: int = 1):
     """A row is late when it was staged more than ``max_delay_days`` after its extraction day (UTC)."""
-    return F.datediff(F.col("stage_day"), F.to_date("extracted_at")) > F.lit(max_delay_days)
+    return F.datediff(F.col("stage_day"), utc_date("extracted_at")) > F.lit(max_delay_days)
 
 
 def stream_daily_medals(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -139,7 +140,7 @@ def stream_daily_medals(spark: SparkSession, landing_dir: str, out_dir: str, fil
     """
     source = accept(read_landing(spark, landing_dir, files_per_batch)).withColumn("late", late_flag())
     on_time = source.where(~F.col("late")).groupBy(
-        F.to_date("extracted_at").alias("dia"), F.col("medal").alias("tipo")
+        utc_date("extracted_at").alias("dia"), F.col("medal").alias("tipo")
     ).agg(F.count(F.lit(1)).alias("medallas"))
     log = f"{out_dir}/updates"
     _run(
@@ -157,6 +158,6 @@ def stream_daily_medals(spark: SparkSession, landing_dir: str, out_dir: str, fil
         "dia", "tipo", F.lit(False).alias("late"), F.col("medallas").cast("bigint").alias("medallas")
     )
     late = _read_or_empty(spark, f"{out_dir}/late_rows", source.schema).groupBy(
-        F.to_date("extracted_at").alias("dia"), F.col("medal").alias("tipo")
+        utc_date("extracted_at").alias("dia"), F.col("medal").alias("tipo")
     ).agg(F.count(F.lit(1)).cast("bigint").alias("medallas")).select("dia", "tipo", F.lit(True).alias("late"), "medallas")
     return counts.unionByName(late)

@@ -139,3 +139,17 @@ def test_join_calendar_keeps_rows(spark):
     out = join_calendar(df, "d", calendar(df, "d")).collect()
     assert len(out) == 2
     assert {r.mes for r in out} == {"marzo", None}
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from podium.functions.dates import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 7, 24, 23, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("ts")).first()[0] == dt.date(2024, 7, 24)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
