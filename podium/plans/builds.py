@@ -204,14 +204,17 @@ def day_medals(feed: DataFrame) -> DataFrame:
     return rows.withColumn("id_medalla", surrogate_key("wikidata_id_atleta", "wikidata_id_evento"))
 
 
-def incremental_medal_upsert(spark: SparkSession, data_dir: str, target: str | None = None, day=None) -> DataFrame:
+def incremental_medal_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None, day=None, compact_every: int = 8
+) -> DataFrame:
     """Merge staged days into a medal table keyed by ``id_medalla``; later deliveries replace earlier ones.
 
     A key's row is replaced by a row of a later staged day, or of the same day
     with a later extraction time. With ``day``, only that day is merged; without,
     every staged day is merged, each into its own delta partition, in one job.
-    Rerunning a merged day rewrites the same partition, a no-op. The merged days
-    are then compacted into a snapshot, which is returned.
+    Rerunning a merged day rewrites the same partition, a no-op. After a
+    backfill, or once ``compact_every`` merged days are pending, the deltas are
+    folded into a snapshot; the table read is the snapshot plus newer deltas.
     """
     root = target or new_work_dir(spark, "medal-upsert")
     table = KeyedDayTable(spark, f"{root}/medal_table", "id_medalla", ["stage_day", "extracted_at"], MEDAL_TABLE_PAYLOAD)
@@ -219,7 +222,8 @@ def incremental_medal_upsert(spark: SparkSession, data_dir: str, target: str | N
     if day is not None:
         feed = feed.where(F.col("stage_day") == F.lit(day).cast("date"))
     table.merge(day_medals(feed))
-    table.compact()
+    if day is None or table.pending_days() >= compact_every:
+        table.compact()
     columns = ["id_medalla", *MEDAL_TABLE_PAYLOAD, "stage_day", "extracted_at"]
     current = table.read()
     if current is None:

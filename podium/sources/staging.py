@@ -59,10 +59,33 @@ class KeyedDayTable:
         return [self.key, *self.order_cols, *[p for p in self.payload if p not in self.order_cols]]
 
     def merge(self, rows: DataFrame) -> None:
-        """Merge the rows of one or more days: one delta partition per day present in ``rows``."""
+        """Merge the rows of one or more days: one delta partition per day present in ``rows``.
+
+        Re-merging a day already folded into the snapshot refreshes the snapshot
+        at once, so the table always reflects every day's latest delta.
+        """
         per_day = rows.select(*self._columns()).withColumn("_day", F.col(self.day_col))
         winners = latest_per_key(per_day, [self.key, "_day"], self.order_cols, self.payload)
         replace_day_partitions(winners.withColumnRenamed("_day", "delta_day"), self.delta_path, "delta_day")
+        upto = self.snapshot_day()
+        if upto is not None:
+            first = rows.select(F.min(self.day_col)).first()[0]
+            if first is not None and first <= upto:
+                self.compact()
+
+    def snapshot_day(self):
+        """The last day folded into the current snapshot, or None."""
+        snaps = self._read_optional(self.snapshot_path)
+        return None if snaps is None else snaps.select(F.max("upto")).first()[0]
+
+    def pending_days(self) -> int:
+        """How many merged days are not yet in the snapshot."""
+        deltas = self._read_optional(self.delta_path)
+        if deltas is None:
+            return 0
+        upto = self.snapshot_day()
+        newer = deltas if upto is None else deltas.where(F.col("delta_day") > F.lit(upto))
+        return newer.select("delta_day").distinct().count()
 
     def _read_optional(self, path: str) -> DataFrame | None:
         try:
@@ -89,10 +112,10 @@ class KeyedDayTable:
         return latest_per_key(both, [self.key], self.order_cols, self.payload)
 
     def compact(self) -> None:
-        """Write the current table as a new snapshot covering every merged day."""
+        """Fold every day's delta into a new snapshot covering all merged days."""
         deltas = self._read_optional(self.delta_path)
         if deltas is None:
             return
         last_day = deltas.agg(F.max("delta_day")).first()[0]
-        current = self.read().withColumn("upto", F.lit(last_day).cast("date"))
-        replace_day_partitions(current, self.snapshot_path, "upto")
+        current = latest_per_key(deltas.select(*self._columns()), [self.key], self.order_cols, self.payload)
+        replace_day_partitions(current.withColumn("upto", F.lit(last_day).cast("date")), self.snapshot_path, "upto")

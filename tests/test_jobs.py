@@ -204,3 +204,17 @@ def test_streams_on_a_landing_without_accepted_rows(spark):
     assert daily.count() == 0
     dedup = FS.stream_dedup_deliveries(spark, landing, tempfile.mkdtemp(prefix="stream-"))
     assert dedup.count() == 2
+
+
+def test_incremental_upsert_remerge_after_compaction(spark, small):
+    target = tempfile.mkdtemp(prefix="upsert-")
+    feed = read_feed(spark, small)
+    days = [r[0] for r in feed.select("stage_day").distinct().orderBy("stage_day").collect()]
+    for day in days[:3]:
+        B.incremental_medal_upsert(spark, small, target=target, day=day, compact_every=2)
+    B.incremental_medal_upsert(spark, small, target=target, day=days[0], compact_every=2)
+    for day in days[3:]:
+        B.incremental_medal_upsert(spark, small, target=target, day=day, compact_every=2)
+    got = B.incremental_medal_upsert(spark, small, target=target, day=days[-1], compact_every=2)
+    want = B.incremental_medal_upsert(spark, small, target=tempfile.mkdtemp(prefix="upsert1-"))
+    assert sorted(rows_of(got)) == sorted(rows_of(want))
