@@ -230,3 +230,28 @@ def country_medal_progression(bronze_with_time: DataFrame) -> DataFrame:
         F.col("medallas_dia").cast("bigint").alias("medallas_dia"),
         running.cast("bigint").alias("medallas_acumuladas"),
     )
+
+
+def delegation_medal_table(bronze: DataFrame, delegacion: DataFrame) -> DataFrame:
+    """Medal table per delegation (team entry), a team win counted once per (event, medal).
+
+    Medals are the distinct (event, delegation, medal) among accepted rows with
+    both ids; the delegation's name is its smallest name. Ranked by gold, silver
+    and bronze, equal triples sharing the smallest rank.
+    """
+    medals = bronze.select(
+        clean("event_wikidata_id").alias("_ev"),
+        clean("delegation_wikidata_id").alias("wikidata_id_delegacion"),
+        F.col("medal").alias("_medal"),
+    ).where(F.col("_ev").isNotNull() & F.col("wikidata_id_delegacion").isNotNull()).distinct()
+    table = medals.groupBy("wikidata_id_delegacion").agg(
+        F.count_if(F.col("_medal") == "gold").alias("gold"),
+        F.count_if(F.col("_medal") == "silver").alias("silver"),
+        F.count_if(F.col("_medal") == "bronze").alias("bronze"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    names = delegacion.groupBy(F.col("wikidata_id_delegacion").alias("_d")).agg(F.min("nombre").alias("nombre"))
+    named = table.join(names, table["wikidata_id_delegacion"] == names["_d"], "left").select(
+        "wikidata_id_delegacion", "nombre", "gold", "silver", "bronze", "total"
+    )
+    return competition_rank(named, ["gold", "silver", "bronze"], "rank")

@@ -281,6 +281,11 @@ def team_medal_table(spark, data_dir):
     return A.team_medal_table(_model(spark, data_dir).bronze_medalists_raw)
 
 
+def delegation_medal_table(spark, data_dir):
+    m = _model(spark, data_dir)
+    return A.delegation_medal_table(m.bronze_medalists_raw, m.silver_delegacion)
+
+
 def region_ancestry(spark, data_dir):
     return A.region_ancestry(_model(spark, data_dir).silver_region_nuts)
 

@@ -22,7 +22,7 @@ PLAN_ONLY_JOBS = [
     "birthplace_centroids", "sport_country_matrix", "impute_place_region", "feed_missing_profile",
     "rejected_reason_summary", "duplicate_delivery_report", "manifest_reconcile", "country_history_snapshot",
     "approx_unique_medalists_by_country", "approx_median_age_by_sport", "delivery_delay_profile",
-    "country_medal_progression", "clean_feed", "calendar_join", "measures_by",
+    "country_medal_progression", "delegation_medal_table", "clean_feed", "calendar_join", "measures_by",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
