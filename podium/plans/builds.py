@@ -110,9 +110,9 @@ def full_build(spark: SparkSession, data_dir: str, target: str | None = None) ->
         if name == "medal_feed":
             continue
         rows.append(
-            df.select(F.lit(layer_of[name]).alias("layer"), F.lit(name).alias("table_name")).groupBy(
-                "layer", "table_name"
-            ).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+                F.lit(layer_of[name]).alias("layer"), F.lit(name).alias("table_name"), "row_count"
+            )
         )
     report = rows[0]
     for r in rows[1:]:
