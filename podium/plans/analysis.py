@@ -255,3 +255,35 @@ def delegation_medal_table(bronze: DataFrame, delegacion: DataFrame) -> DataFram
         "wikidata_id_delegacion", "nombre", "gold", "silver", "bronze", "total"
     )
     return competition_rank(named, ["gold", "silver", "bronze"], "rank")
+
+
+def athlete_career_span(bronze_with_time: DataFrame) -> DataFrame:
+    """Per athlete: medals by type, distinct events and sports, and the first and last staged day seen.
+
+    A medal is a distinct (athlete, event, medal) among accepted rows with both
+    ids, so repeated deliveries count once. The first level groups by that
+    triple (partial aggregation folds repeats before the shuffle); the second
+    groups the much smaller medal rows per athlete.
+    """
+    rows = bronze_with_time.select(
+        clean("medalist_wikidata_id").alias("wikidata_id_atleta"),
+        clean("event_wikidata_id").alias("_ev"),
+        F.col("medal").alias("_medal"),
+        clean("sport_wikidata_id").alias("_sport"),
+        "stage_day",
+    ).where(F.col("wikidata_id_atleta").isNotNull() & F.col("_ev").isNotNull())
+    medals = rows.groupBy("wikidata_id_atleta", "_ev", "_medal").agg(
+        F.min("_sport").alias("_sport"),
+        F.min("stage_day").alias("_first"),
+        F.max("stage_day").alias("_last"),
+    )
+    return medals.groupBy("wikidata_id_atleta").agg(
+        F.count_if(F.col("_medal") == "gold").alias("gold"),
+        F.count_if(F.col("_medal") == "silver").alias("silver"),
+        F.count_if(F.col("_medal") == "bronze").alias("bronze"),
+        F.count(F.lit(1)).alias("total"),
+        F.count_distinct("_ev").alias("eventos"),
+        F.count_distinct("_sport").alias("deportes"),
+        F.min("_first").alias("primer_dia"),
+        F.max("_last").alias("ultimo_dia"),
+    )

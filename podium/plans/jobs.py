@@ -311,6 +311,10 @@ def country_medal_progression(spark, data_dir):
     return A.country_medal_progression(accept(read_feed(spark, data_dir)))
 
 
+def athlete_career_span(spark, data_dir):
+    return A.athlete_career_span(accept(read_feed(spark, data_dir)))
+
+
 def country_history_snapshot(spark, data_dir):
     return A.country_history_snapshot(accept(read_feed(spark, data_dir)))
 

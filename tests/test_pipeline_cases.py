@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from podium.functions.cleanse import safe_date, safe_double, surrogate_key
 from podium.plans import checks as C
 from podium.plans.model import MedalModel
-from tests.feeds import make_feed, row
+from tests.feeds import DAY, make_feed, row
 
 
 def model_of(spark, rows):
@@ -172,3 +172,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = MedalModel(feed.repartition(7), dt.datetime(2024, 8, 1)).fact_medalla
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.where(F.col("id_medalla").isNull()).count() == 0
+
+
+def test_athlete_career_span_counts_repeated_deliveries_once(spark):
+    from podium.operators.quarantine import accept
+    from podium.plans.analysis import athlete_career_span
+
+    later = DAY + dt.timedelta(days=3)
+    feed = make_feed(
+        spark,
+        [
+            row(),
+            row(stage_day=later),  # the same medal delivered again on a later day
+            row(event_wikidata_id="Q3", medal="silver", sport_wikidata_id="NA"),
+            row(event_wikidata_id="NA", medal="bronze"),  # no event id: not a medal
+            row(medalist_wikidata_id="NA"),  # no athlete id: not counted
+            row(medalist_wikidata_id="Q9", medal="unknown"),  # rejected medal value
+        ],
+    )
+    out = [r.asDict() for r in athlete_career_span(accept(feed)).collect()]
+    assert out == [
+        {
+            "wikidata_id_atleta": "Q1", "gold": 1, "silver": 1, "bronze": 0, "total": 2,
+            "eventos": 2, "deportes": 1, "primer_dia": DAY, "ultimo_dia": later,
+        }
+    ]

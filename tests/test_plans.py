@@ -23,6 +23,7 @@ PLAN_ONLY_JOBS = [
     "rejected_reason_summary", "duplicate_delivery_report", "manifest_reconcile", "country_history_snapshot",
     "approx_unique_medalists_by_country", "approx_median_age_by_sport", "delivery_delay_profile",
     "country_medal_progression", "delegation_medal_table", "clean_feed", "calendar_join", "measures_by",
+    "athlete_career_span",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
