@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators import quality as Q
 from podium.operators.dimensional import union_all
+from podium.plans.model import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES
 from podium.schema import MEDAL_TYPES
 
 SOURCE_TABLE = "source"
@@ -104,6 +105,33 @@ def check_summary(tables: dict, rules_df: DataFrame) -> DataFrame:
     )
 
 
+def table_layer(table_name) -> Column:
+    """Layer of a checked table: ``source`` for the feed, else the layer that builds it."""
+    layer = F.lit(None).cast("string")
+    for name, tables in [("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)]:
+        layer = F.when(F.col(table_name).isin(tables), name).otherwise(layer)
+    return F.when(F.col(table_name) == SOURCE_TABLE, "source").otherwise(layer)
+
+
+def check_summary_by_layer(summary: DataFrame) -> DataFrame:
+    """Roll the per-rule check report up per layer, for alerting on a build.
+
+    One row per layer with rules: ``layer, rules, failing_rules, failures, errors,
+    warnings, status``, where ``errors``/``warnings`` count failing rules by
+    severity and ``status`` is the worst rule status (fail, then warn, then pass).
+    The report has one row per declared rule, so this is a small aggregate.
+    """
+    by_layer = summary.groupBy(table_layer("table_name").alias("layer")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rules"),
+        F.count_if(F.col("failures") > 0).cast("bigint").alias("failing_rules"),
+        F.sum("failures").cast("bigint").alias("failures"),
+        F.count_if(F.col("status") == "fail").cast("bigint").alias("errors"),
+        F.count_if(F.col("status") == "warn").cast("bigint").alias("warnings"),
+    )
+    worst = F.when(F.col("errors") > 0, "fail").when(F.col("warnings") > 0, "warn").otherwise("pass")
+    return by_layer.select("*", worst.alias("status"))
+
+
 def check_key_not_null(tables: dict, rules_df: DataFrame) -> DataFrame:
     rules = [r for r in load_rules(rules_df) if r["kind"] == "not_null" and r["table_name"] != SOURCE_TABLE]
     failures = rule_failures(tables, rules)

@@ -137,6 +137,11 @@ def check_source_rules(spark, data_dir):
     return C.check_source_rules(read_feed(spark, data_dir))
 
 
+def check_summary_by_layer(spark, data_dir):
+    """Build every table, run every declared check and roll the report up per layer."""
+    return C.check_summary_by_layer(check_suite(spark, data_dir))
+
+
 def check_key_not_null(spark, data_dir):
     return C.check_key_not_null(_check_tables(_model(spark, data_dir)), _rules(spark, data_dir))
 

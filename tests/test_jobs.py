@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.plans import builds as B
+from podium.plans import checks as C
 from podium.plans import jobs
 from podium.plans.model import MedalModel
 from podium.schema import FEED_COLUMNS
@@ -134,6 +135,24 @@ def test_check_suite_agrees_with_individual_checks(spark, small):
         assert suite[r.rule_id].failures == r.n
 
 
+def layer_of(table_name):
+    return "gold" if table_name.startswith(("dim_", "fact_")) else table_name.split("_")[0]
+
+
+def test_check_summary_by_layer_adds_up_the_rule_report(spark, small):
+    suite = jobs.check_suite(spark, small).collect()
+    layers = {r.layer: r for r in C.check_summary_by_layer(spark.createDataFrame(suite)).collect()}
+    assert None not in layers
+    assert sum(r.rules for r in layers.values()) == len(suite)
+    assert sum(r.failures for r in layers.values()) == sum(r.failures for r in suite)
+    for name, r in layers.items():
+        rules = [s for s in suite if layer_of(s.table_name) == name]
+        assert r.rules == len(rules), name
+        assert r.errors == sum(s.status == "fail" for s in rules)
+        assert r.warnings == sum(s.status == "warn" for s in rules)
+        assert r.status == ("fail" if r.errors else "warn" if r.warnings else "pass")
+
+
 def test_full_build_stops_on_errors(spark, small):
     report = {r.table_name: r for r in jobs.full_build(spark, small).collect()}
     assert "bronze_medalists_raw" in report
