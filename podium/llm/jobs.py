@@ -21,8 +21,8 @@ from podium.llm import (
 from podium.llm.rows import append_columns
 from podium.sources.io import read_input
 
-#: Grade of a rated document: harmful, poor, or good.
-GRADE = F.expr("case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end")
+#: Grade of a rated document in SQL: harmful, poor, or good.
+GRADE = "case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end"
 
 
 def chat_windows(conversations: DataFrame) -> DataFrame:

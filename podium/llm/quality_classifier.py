@@ -94,15 +94,16 @@ def fit(
 
 
 def train(
-    df: DataFrame, ratings: DataFrame, grade: F.Column, id: str = "doc_id", text: str = "text", sample: int = 8000
+    df: DataFrame, ratings: DataFrame, grade: str, id: str = "doc_id", text: str = "text", sample: int = 8000
 ) -> GradeModel:
-    """Train on rated texts: ``ratings`` has a row for each rated id, ``grade`` gives its grade from 0 on.
+    """Train on rated texts: ``ratings`` has a row for each rated id, ``grade``
+    is the SQL expression of its grade from 0 on.
 
     At most ``sample`` ratings are used, drawn by hashing their ids; their
     features are all that reaches the driver. Ratings without an id or grade are
     left out. Without ratings every text gets the highest grade.
     """
-    rated = ratings.select(F.col(id).alias("_id"), grade.cast("int").alias("_grade")).dropna()
+    rated = ratings.select(F.col(id).alias("_id"), F.expr(grade).cast("int").alias("_grade")).dropna()
     rated = rated.orderBy(F.xxhash64("_id"), "_id").limit(sample)
     texts = df.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(rated), "_id")
     position = texts.columns.index("_text")

@@ -63,7 +63,8 @@ def measure(text: bytes) -> tuple[int, ...]:
 
     Words end at ASCII white space, lines at line breaks. ``n_dup_lines`` counts
     lines with a word that equal an earlier line, ``n_repeat_words`` the words in
-    a three-word window that occurs twice or more.
+    a three-word window that occurs twice or more, ``n_upper_words`` the words whose
+    ASCII letters are all capitals, ``n_top_word`` the most frequent word's repeats.
     """
     words = text.split()
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
