@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from podium.schema import MISSING
 
 # Exactly YYYY-MM-DD with ASCII digits; the calendar check is done by the parser.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Optional sign, digits and at most one decimal point with digits on at least one side.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _col(c) -> Column:

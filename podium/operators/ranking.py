@@ -17,10 +17,12 @@ def competition_rank(df: DataFrame, key_cols: list[str], name: str = "rank") ->
     bound) give each range its offset. A global ``rank()`` window would instead
     send every row to a single task. Keys must not be NULL.
 
-    The ranged keys are checkpointed (to the session's checkpoint folder) so the
-    running counts and the range totals are read from one materialized copy.
+    The input and the ranged keys are checkpointed (to the session's checkpoint
+    folder), so the input is computed once, and the running counts and the range
+    totals are read from one materialized copy.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     order = [F.col(c).desc() for c in key_cols]
     keys = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     ranged = keys.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())

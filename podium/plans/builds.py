@@ -24,6 +24,7 @@ from podium.sources.staging import (
     QUARANTINE_DIR,
     KeyedDayTable,
     replace_day_partitions,
+    staged_days,
 )
 
 LAYERS = [("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)]
@@ -170,7 +171,8 @@ def daily_stage_load(spark: SparkSession, data_dir: str, day=None, target: str |
     one job. Accepted rows go to ``bronze_medalists_raw/stage_day=D`` and rejected
     rows, with reasons, to ``bronze_medalists_rejected/stage_day=D``. Partitions are
     replaced atomically at job commit, so a rerun after a stop leaves exactly one
-    copy of the day's rows. Returns the bronze rows of the loaded days.
+    copy of the day's rows. A day sent again without accepted or without rejected
+    rows leaves none of its old ones. Returns the bronze rows of the loaded days.
     """
     root = target or new_work_dir(spark, "stage")
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
@@ -179,8 +181,9 @@ def daily_stage_load(spark: SparkSession, data_dir: str, day=None, target: str |
         feed = feed.where(F.col("stage_day") == F.lit(day).cast("date"))
     bronze = bronze_medalists_raw(feed, stamp)
     rejected = bronze_medalists_rejected(feed, stamp)
-    replace_day_partitions(bronze, f"{root}/{BRONZE_DIR}")
-    replace_day_partitions(rejected, f"{root}/{QUARANTINE_DIR}")
+    days = staged_days(feed) if day is None else [day]
+    replace_day_partitions(bronze, f"{root}/{BRONZE_DIR}", days=days)
+    replace_day_partitions(rejected, f"{root}/{QUARANTINE_DIR}", days=days)
     out = spark.read.parquet(f"{root}/{BRONZE_DIR}")
     if day is not None:
         out = out.where(F.col("stage_day") == F.lit(day).cast("date"))
@@ -212,7 +215,7 @@ def incremental_medal_upsert(
     A key's row is replaced by a row of a later staged day, or of the same day
     with a later extraction time. With ``day``, only that day is merged; without,
     every staged day is merged, each into its own delta partition, in one job.
-    Rerunning a merged day rewrites the same partition, a no-op. After a
+    Rerunning a merged day replaces what the day held before, also by nothing. After a
     backfill, or once ``compact_every`` merged days are pending, the deltas are
     folded into a snapshot; the table read is the snapshot plus newer deltas.
     """
@@ -221,7 +224,7 @@ def incremental_medal_upsert(
     feed = read_feed(spark, data_dir)
     if day is not None:
         feed = feed.where(F.col("stage_day") == F.lit(day).cast("date"))
-    table.merge(day_medals(feed))
+    table.merge(day_medals(feed), staged_days(feed) if day is None else [day])
     if day is None or table.pending_days() >= compact_every:
         table.compact()
     columns = ["id_medalla", *MEDAL_TABLE_PAYLOAD, "stage_day", "extracted_at"]

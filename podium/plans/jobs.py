@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from podium.operators.dimensional import keep_known
 from podium.operators.quarantine import accept
 from podium.plans import analysis as A
 from podium.plans import checks as C
@@ -43,12 +44,18 @@ def _model(spark: SparkSession, data_dir: str) -> MedalModel:
 # ---------------------------------------------------------------- bronze, silver, gold tables
 
 
-def bronze_medalists_raw(spark, data_dir):
-    return _model(spark, data_dir).bronze_medalists_raw
+def _stored(table, name, target):
+    """Write a table, replacing the previous one in ``target``, and read it back."""
+    root = target or new_work_dir(table.sparkSession, "table")
+    return table.sparkSession.read.parquet(write_table(table, root, name))
 
 
-def bronze_medalists_rejected(spark, data_dir):
-    return _model(spark, data_dir).bronze_medalists_rejected
+def bronze_medalists_raw(spark, data_dir, target=None):
+    return _stored(_model(spark, data_dir).bronze_medalists_raw, "bronze_medalists_raw", target)
+
+
+def bronze_medalists_rejected(spark, data_dir, target=None):
+    return _stored(_model(spark, data_dir).bronze_medalists_rejected, "bronze_medalists_rejected", target)
 
 
 def silver_pais(spark, data_dir):
@@ -320,8 +327,15 @@ def athlete_career_span(spark, data_dir):
     return A.athlete_career_span(accept(read_feed(spark, data_dir)))
 
 
-def country_history_snapshot(spark, data_dir):
-    return A.country_history_snapshot(accept(read_feed(spark, data_dir)))
+def country_history_snapshot(spark, data_dir, target=None):
+    history = A.country_history_snapshot(accept(read_feed(spark, data_dir)))
+    return _stored(history, "country_history_snapshot", target)
+
+
+def athletes_with_region(spark, data_dir):
+    """Athletes born in a region of the region dimension: those that region reports can place."""
+    model = _model(spark, data_dir)
+    return keep_known(model.dim_atleta, model.dim_nuts, "id_nuts3_nacimiento", "id_nuts3")
 
 
 # ---------------------------------------------------------------- monitoring

@@ -108,7 +108,7 @@ class MedalModel:
 
     @cached_property
     def silver_medalla(self) -> DataFrame:
-        return S.silver_medalla(self.bronze_medalists_raw, self.silver_pais)
+        return S.silver_medalla(self.bronze_medalists_raw)
 
     # gold
     @cached_property

@@ -24,7 +24,7 @@ def feed_missing_profile(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
     )
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    spaces = v.rlike("^ +$")
+    spaces = v.rlike(r"\A +\z")
     other = v.isNotNull() & (v != F.lit(MISSING)) & (v != F.lit("")) & ~spaces
 
     def total(cond):

@@ -234,21 +234,13 @@ def birth_date_drilldown(fact: DataFrame) -> DataFrame:
     return date_drilldown(fact, "fecha_nacimiento", {"medallas": count_rows()})
 
 
-def approx_unique_medalists_by_country(fact: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct medalists per country by HyperLogLog++, exact for small countries.
+def approx_unique_medalists_by_country(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct medalists per country from one sketch of fixed size per country, in one pass over the fact.
 
-    The sketch pass reads the fact once with a fixed-size state per country.
-    Countries whose estimate is under ``exact_below`` are then counted exactly,
-    reading only their rows, so small counts carry no sketch error.
+    With 2^14 registers the error is under 1%; counts of a few hundred come out exact.
     """
-    est = fact.groupBy("id_pais").agg(F.approx_count_distinct("id_atleta", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(F.col("id_pais").alias("_small"))
-    small_rows = fact.join(small, fact["id_pais"] == small["_small"], "left_semi")
-    exact = small_rows.select("id_pais", "id_atleta").distinct().groupBy(F.col("id_pais").alias("_e")).agg(
-        F.count("id_atleta").alias("_exact")
-    )
-    joined = est.join(exact, est["id_pais"] == exact["_e"], "left")
-    return joined.select("id_pais", F.coalesce("_exact", "_est").cast("bigint").alias("atletas"))
+    sketch = F.hll_sketch_agg("id_atleta", precision)
+    return fact.groupBy("id_pais").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("atletas"))
 
 
 def approx_median_age_by_sport(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

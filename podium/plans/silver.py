@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.cleanse import clean, nullify, safe_date, safe_double, surrogate_key
-from podium.operators.dimensional import add_unknown, best_row, extract_entity, keep_known, stack_levels
+from podium.operators.dimensional import add_unknown, best_row, extract_entity, stack_levels
 from podium.schema import MISSING, UNKNOWN_KEY
 
 # Unknown members appended to the entities that facts default to.
@@ -187,7 +187,7 @@ def silver_atleta(bronze: DataFrame) -> DataFrame:
     return best_row(rows, "wikidata_id_atleta", [(F.col("fecha_nacimiento"), True)], payload)
 
 
-def silver_medalla(bronze: DataFrame, pais: DataFrame) -> DataFrame:
+def silver_medalla(bronze: DataFrame) -> DataFrame:
     """One medal row per bronze row with athlete and event ids; repeats are kept, not removed."""
     rows = bronze.select(
         clean("medalist_wikidata_id").alias("wikidata_id_atleta"),
@@ -196,8 +196,7 @@ def silver_medalla(bronze: DataFrame, pais: DataFrame) -> DataFrame:
         F.coalesce(clean("country_medal_wikidata_id"), F.lit(UNKNOWN_KEY)).alias("wikidata_id_pais"),
         F.col("medal").alias("tipo"),
     ).where(F.col("wikidata_id_atleta").isNotNull() & F.col("wikidata_id_evento").isNotNull())
-    known = keep_known(rows, pais, "wikidata_id_pais")
-    return known.select(
+    return rows.select(
         surrogate_key("wikidata_id_atleta", "wikidata_id_evento").alias("id_medalla"),
         "wikidata_id_atleta",
         "wikidata_id_evento",

@@ -18,19 +18,28 @@ BRONZE_DIR = "bronze_medalists_raw"
 QUARANTINE_DIR = "bronze_medalists_rejected"
 
 
-def replace_day_partitions(df: DataFrame, path: str, day_col: str = "stage_day") -> None:
-    """Overwrite only the day partitions present in ``df``; other days stay as they were."""
+def replace_day_partitions(df: DataFrame, path: str, day_col: str = "stage_day", days: list | None = None) -> None:
+    """Overwrite the partitions of ``days`` with the rows of ``df``; other days stay as they were.
+
+    A day in ``days`` without rows in ``df`` is left empty, so nothing of an earlier
+    load of it remains. By default only the days present in ``df`` are replaced.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
     )
+    if days:
+        filled = set(staged_days(df, day_col))
+        for day in days:
+            if day not in filled:
+                df.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
 
 
-def staged_days(feed: DataFrame) -> list:
+def staged_days(feed: DataFrame, day_col: str = "stage_day") -> list:
     """The distinct staged days of a feed, in order (a short list: one value per day)."""
-    return [r[0] for r in feed.select("stage_day").distinct().orderBy("stage_day").collect()]
+    return [r[0] for r in feed.select(day_col).distinct().orderBy(day_col).collect()]
 
 
 class KeyedDayTable:
@@ -58,19 +67,19 @@ class KeyedDayTable:
     def _columns(self) -> list[str]:
         return [self.key, *self.order_cols, *[p for p in self.payload if p not in self.order_cols]]
 
-    def merge(self, rows: DataFrame) -> None:
-        """Merge the rows of one or more days: one delta partition per day present in ``rows``.
+    def merge(self, rows: DataFrame, days: list) -> None:
+        """Merge ``days``: each day's delta partition becomes exactly the day's winners among ``rows``.
 
+        A day merged again replaces what it held before, also when it has no rows now.
         Re-merging a day already folded into the snapshot refreshes the snapshot
         at once, so the table always reflects every day's latest delta.
         """
         per_day = rows.select(*self._columns()).withColumn("_day", F.col(self.day_col))
         winners = latest_per_key(per_day, [self.key, "_day"], self.order_cols, self.payload)
-        replace_day_partitions(winners.withColumnRenamed("_day", "delta_day"), self.delta_path, "delta_day")
+        replace_day_partitions(winners.withColumnRenamed("_day", "delta_day"), self.delta_path, "delta_day", days)
         upto = self.snapshot_day()
         if upto is not None:
-            first = rows.select(F.min(self.day_col)).first()[0]
-            if first is not None and first <= upto:
+            if days and min(days) <= upto:
                 self.compact()
 
     def snapshot_day(self):
@@ -100,6 +109,8 @@ class KeyedDayTable:
         deltas = self._read_optional(self.delta_path)
         if snaps is None and deltas is None:
             return None
+        if deltas is not None and deltas.isEmpty():  # every merged day was sent again without rows
+            return deltas.select(*self._columns())
         parts = []
         upto = None
         if snaps is not None:
@@ -116,6 +127,8 @@ class KeyedDayTable:
         deltas = self._read_optional(self.delta_path)
         if deltas is None:
             return
-        last_day = deltas.agg(F.max("delta_day")).first()[0]
+        last_day = max(filter(None, [deltas.agg(F.max("delta_day")).first()[0], self.snapshot_day()]), default=None)
+        if last_day is None:
+            return
         current = latest_per_key(deltas.select(*self._columns()), [self.key], self.order_cols, self.payload)
-        replace_day_partitions(current.withColumn("upto", F.lit(last_day).cast("date")), self.snapshot_path, "upto")
+        replace_day_partitions(current.withColumn("upto", F.lit(last_day).cast("date")), self.snapshot_path, "upto", [last_day])

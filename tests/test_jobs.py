@@ -1,5 +1,6 @@
 """Jobs with side effects or without exact SQL: staged loads, merges, CSV, streams, builds, sketches."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,7 +15,7 @@ from podium.schema import FEED_COLUMNS
 from podium.sources.io import MissingColumnsError, read_feed, read_raw_csv, write_csv_text
 from podium.streaming import feed_stream as FS
 from tests.compare import rows_of
-from tests.feeds import make_feed, row
+from tests.feeds import DAY, make_feed, row
 
 
 @pytest.fixture(scope="module")
@@ -237,3 +238,30 @@ def test_incremental_upsert_remerge_after_compaction(spark, small):
     got = B.incremental_medal_upsert(spark, small, target=target, day=days[-1], compact_every=2)
     want = B.incremental_medal_upsert(spark, small, target=tempfile.mkdtemp(prefix="upsert1-"))
     assert sorted(rows_of(got)) == sorted(rows_of(want))
+
+
+def test_resent_day_leaves_only_its_new_rows(spark):
+    """A made-up day is sent three times: two medals, then one rejected row, then one medal."""
+    source, target = (tempfile.mkdtemp(prefix=f"resent-{n}-") for n in ("in", "out"))
+    other = dt.date(2024, 7, 25)
+    sent = [
+        ([row(), row(medalist_wikidata_id="Q7"), row(stage_day=other)], 2, 0, 1),
+        ([row(medal="platinum"), row(stage_day=other)], 0, 1, 0),
+        ([row(medalist_wikidata_id="Q8"), row(stage_day=other)], 1, 0, 1),
+    ]
+    for compact_every, (rows, accepted, rejected, medals) in zip((1, 9, 9), sent):
+        make_feed(spark, rows).write.mode("overwrite").parquet(f"{source}/medal_feed.parquet")
+        assert B.daily_stage_load(spark, source, day=DAY, target=target).count() == accepted
+        quarantine = spark.read.schema("stage_day date, medal string").parquet(f"{target}/bronze_medalists_rejected")
+        assert quarantine.where(F.col("stage_day") == F.lit(DAY)).count() == rejected
+        B.incremental_medal_upsert(spark, source, day=other, target=target, compact_every=compact_every)
+        merged = B.incremental_medal_upsert(spark, source, day=DAY, target=target, compact_every=compact_every)
+        assert merged.where(F.col("stage_day") == F.lit(DAY)).count() == medals  # the other day has the first athlete's
+        assert merged.where(F.col("stage_day") == F.lit(other)).count() == 1
+
+
+def test_stored_tables_replace_the_previous_ones(spark, odd):
+    target = tempfile.mkdtemp(prefix="stored-")
+    for job in (jobs.bronze_medalists_raw, jobs.bronze_medalists_rejected, jobs.country_history_snapshot):
+        first, again = job(spark, odd, target).count(), job(spark, odd, target).count()
+        assert first == again == spark.read.parquet(f"{target}/{job.__name__}").count() > 0

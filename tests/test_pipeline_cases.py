@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from podium.functions.cleanse import safe_date, safe_double, surrogate_key
+from podium.operators.dimensional import keep_known
 from podium.plans import checks as C
 from podium.plans.model import MedalModel
+from podium.plans.monitoring import rejected_reason_summary
 from tests.feeds import DAY, make_feed, row
 
 
@@ -197,3 +199,29 @@ def test_athlete_career_span_counts_repeated_deliveries_once(spark):
             "eventos": 2, "deportes": 1, "primer_dia": DAY, "ultimo_dia": later,
         }
     ]
+
+
+def test_numbers_and_dates_with_a_trailing_line_break_do_not_parse(spark):
+    texts = spark.createDataFrame([("12.5\n", "1990-05-01\n"), ("12.5", "1990-05-01")], "n string, d string")
+    parsed = texts.select(safe_double("n"), safe_date("d")).collect()
+    assert tuple(parsed[0]) == (None, None) and None not in tuple(parsed[1])
+
+
+def test_coordinate_bounds(spark):
+    places = [("Q1", 90.0, 180.0), ("Q2", -90.0, -180.0), ("Q3", 90.1, 0.0), ("Q4", -90.1, 0.0), ("Q5", 0.0, 180.1),
+              ("Q6", 0.0, -180.1), ("Q7", None, None)]
+    table = spark.createDataFrame(places, "wikidata_id_lugar string, latitud double, longitud double")
+    table = table.selectExpr("*", "'x' nombre", "'x' enlace")
+    assert sorted(r.wikidata_id_lugar for r in C.check_coordinates(table).collect()) == ["Q3", "Q4", "Q5", "Q6"]
+
+
+def test_rejected_rows_per_reason(spark):
+    feed = make_feed(spark, [row(), row(medal="platinum"), row(medal="platinum"), row(medalist_name=None)])
+    found = sorted((r.rows, r.cuota) for r in rejected_reason_summary(feed).collect())
+    assert found == [(1, 0.25), (2, 0.5)]
+
+
+def test_only_rows_with_a_known_key_stay(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "k string, n int")
+    known = spark.createDataFrame([("a",), ("a",), ("c",)], "id string")
+    assert sorted(r.n for r in keep_known(rows, known, "k", "id").collect()) == [1, 4]
