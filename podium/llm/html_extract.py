@@ -40,6 +40,7 @@ NAMED_APART = re.compile(
 HEADER = re.compile(r"(?<![a-z])(header|masthead)(?![a-z])")  # a page's header, unless it is in an article
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 DEPTH = 60  # elements below this level count as part of the one at it
+PARTS = 64  # of a site's pages, which may be in different tasks
 PAGES = 3  # pages that must agree before a text counts as part of the template
 
 
@@ -284,8 +285,11 @@ def extract_text(df: DataFrame, url: str = "url", html: str = "html", output: st
     """
     site = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     learnt = templates(df.select(site.alias("site"), F.col(html).alias("html")))
-    learnt = learnt.select(F.col("site").alias("_site"), F.col("template").alias("_template"))
-    known = df.withColumn("_site", site).join(learnt, "_site").drop("_site")
+    # A large site's pages are dealt out in parts, each with a copy of the template.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    learnt = learnt.select(F.col("site").alias("_site"), F.col("template").alias("_template"), parts.alias("_part"))
+    part = F.pmod(F.xxhash64(url, html), F.lit(PARTS)).cast("int")
+    known = df.withColumns({"_site": site, "_part": part}).join(learnt, ["_site", "_part"]).drop("_site", "_part")
     position, last = known.columns.index(html), len(known.columns) - 1
 
     def compute(batch: pa.RecordBatch) -> list[list[str]]:
