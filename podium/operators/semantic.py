@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,28 +134,36 @@ def summarize(df: DataFrame, measures: dict, by=(), totals: bool = False) -> Dat
     return rolled.select(*by, level.cast("int").alias("nivel"), *measures.keys())
 
 
-def fact_measures(dim_pais: DataFrame | None = None, ref_year: int = 2024) -> dict:
+def fact_measures(dim_pais: DataFrame | None = None, ref_year: int = 2024, filters: dict | None = None) -> dict:
     """The semantic model's named measures as aggregate Columns over the fact (with athlete sex joined).
 
-    ``paises`` counts country names of the country dimension (not of the fact),
-    so it is only included when the dimension is given.
+    ``filters`` maps fact columns to conditions that rows must meet to count. The
+    measures of female and male medals set their own filter on ``sexo``, which
+    replaces the given one. ``paises`` counts country names of the country
+    dimension (not of the fact), so it is only included when the dimension is given.
     """
     from podium.functions.dates import age_at
 
-    total = count_rows()
+    def kept(**own: Column) -> Column:
+        return reduce(Column.__and__, ({**(filters or {}), **own}).values(), F.lit(True))
+
+    total = F.count_if(kept())
+    athletes = F.count_distinct(F.when(kept(), F.col("id_atleta")))
+    medals = {m: F.count_if(kept() & (F.col("tipo_medalla") == m)) for m in ("gold", "silver", "bronze")}
+    female, male = (F.count_if(kept(sexo=F.col("sexo") == sex)) for sex in ("female", "male"))
     out = {
         "total": total,
-        "atletas": F.count_distinct("id_atleta"),
-        "deportes": distinct_count_with_nulls("nombre_deporte"),
-        "oro": F.count_if(F.col("tipo_medalla") == "gold"),
-        "plata": F.count_if(F.col("tipo_medalla") == "silver"),
-        "bronce": F.count_if(F.col("tipo_medalla") == "bronze"),
-        "edad_media": F.avg(age_at("fecha_nacimiento", ref_year)),
-        "femeninas": F.count_if(F.col("sexo") == "female"),
-        "masculinas": F.count_if(F.col("sexo") == "male"),
-        "cuota_femenina": safe_ratio(F.count_if(F.col("sexo") == "female"), total),
-        "medallas_por_atleta": safe_ratio(total, F.count_distinct("id_atleta")),
-        "cuota_oro": safe_ratio(F.count_if(F.col("tipo_medalla") == "gold"), total),
+        "atletas": athletes,
+        "deportes": F.count_distinct(F.when(kept(), F.struct("nombre_deporte"))),
+        "oro": medals["gold"],
+        "plata": medals["silver"],
+        "bronce": medals["bronze"],
+        "edad_media": F.avg(F.when(kept(), age_at("fecha_nacimiento", ref_year))),
+        "femeninas": female,
+        "masculinas": male,
+        "cuota_femenina": safe_ratio(female, total),
+        "medallas_por_atleta": safe_ratio(total, athletes),
+        "cuota_oro": safe_ratio(medals["gold"], total),
     }
     if dim_pais is not None:
         out["paises"] = dim_pais.select(distinct_count_with_nulls("nombre")).scalar()

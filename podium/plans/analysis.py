@@ -287,3 +287,66 @@ def athlete_career_span(bronze_with_time: DataFrame) -> DataFrame:
         F.min("_first").alias("primer_dia"),
         F.max("_last").alias("ultimo_dia"),
     )
+
+
+def birth_country_flow(accepted: DataFrame) -> DataFrame:
+    """Medals per country credited and athlete's country of birth, with each birth country's share."""
+    medals = accepted.select(
+        clean("country_medal_nuts_code").alias("pais_medalla"),
+        clean("nuts0_id").alias("pais_nacimiento"),
+        clean("medalist_wikidata_id").alias("_athlete"),
+    ).dropna(subset=["pais_medalla", "pais_nacimiento"])
+    flows = medals.groupBy("pais_medalla", "pais_nacimiento").agg(
+        F.count(F.lit(1)).alias("medallas"), F.count_distinct("_athlete").alias("atletas")
+    )
+    all_births = F.sum("medallas").over(Window.partitionBy("pais_medalla"))
+    return flows.withColumn("cuota", F.col("medallas") / all_births)
+
+
+# Id columns of the feed, and the attributes that one id should have one value of.
+ENTITY_ATTRIBUTES = {
+    "medalist_wikidata_id": [
+        "medalist_name", "medalist_link", "date_of_birth", "sex_or_gender", "place_of_birth_wikidata_id",
+    ],
+    "place_of_birth_wikidata_id": [
+        "place_of_birth", "place_of_birth_located_in_wikidata_id", "place_of_birth_located_in", "lat", "lon", "nuts3_id",
+    ],
+    "country_medal_wikidata_id": [
+        "country_medal", "country_medal_code2", "country_medal_code3", "country_medal_ioc_country_code",
+    ],
+    "delegation_wikidata_id": ["delegation_name", "delegation_link", "country_medal_wikidata_id"],
+    "event_wikidata_id": ["event_name", "event_link", "event_part_of_wikidata_id"],
+    "event_part_of_wikidata_id": ["event_part_of", "sport_wikidata_id"],
+    "sport_wikidata_id": ["sport"],
+}
+
+
+def entity_conflicts(accepted: DataFrame) -> DataFrame:
+    """Attributes for which the feed gives one entity several values, and the rows outside the commonest one.
+
+    Rows are counted by value before anything else, so an entity on many rows is
+    combined where it is read.
+    """
+    stated = F.array(
+        *[
+            F.struct(
+                F.lit(key).alias("columna_id"),
+                clean(key).alias("id"),
+                F.lit(attribute).alias("atributo"),
+                clean(attribute).alias("_value"),
+            )
+            for key, attributes in ENTITY_ATTRIBUTES.items()
+            for attribute in attributes
+        ]
+    )
+    values = accepted.select(F.inline(stated)).dropna(subset=["id", "_value"])
+    counted = values.groupBy("columna_id", "id", "atributo", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        counted.groupBy("columna_id", "id", "atributo")
+        .agg(
+            F.count(F.lit(1)).alias("valores"),
+            F.sum("_n").alias("filas"),
+            (F.sum("_n") - F.max("_n")).alias("en_minoria"),
+        )
+        .where(F.col("valores") > 1)
+    )

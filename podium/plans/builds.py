@@ -14,18 +14,12 @@ from podium.functions.dates import age_at, age_band
 from podium.operators.quarantine import accept
 from podium.operators.semantic import calendar
 from podium.plans import checks as C
-from podium.plans.bronze import bronze_medalists_raw, bronze_medalists_rejected
 from podium.plans.model import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, MedalModel
+from podium.plans.stage_loads import load_days, read_bronze
 from podium.schema import UNKNOWN_KEY
 from podium.session import new_work_dir
 from podium.sources.io import read_feed, read_input, write_table
-from podium.sources.staging import (
-    BRONZE_DIR,
-    QUARANTINE_DIR,
-    KeyedDayTable,
-    replace_day_partitions,
-    staged_days,
-)
+from podium.sources.staging import KeyedDayTable, staged_days
 
 LAYERS = [("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)]
 
@@ -41,11 +35,11 @@ WAVES = {
 BUILD_THREADS = 4
 
 
-def _write_wave(spark: SparkSession, model: MedalModel, names: list[str], root: str, threads: int) -> dict:
-    """Write the tables of one wave concurrently; returns them read back from storage."""
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names)))) as pool:
-        paths = dict(zip(names, pool.map(lambda n: write_table(model.table(n), root, n), names)))
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+def write_tables(tables: dict, root: str, threads: int = BUILD_THREADS) -> dict:
+    """Write independent tables concurrently, replacing earlier ones; returns them read back from storage."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+        paths = dict(zip(tables, pool.map(lambda name: write_table(tables[name], root, name), tables)))
+    return {name: df.sparkSession.read.parquet(paths[name]) for name, df in tables.items()}
 
 
 def build_tables(
@@ -76,7 +70,7 @@ def build_tables(
     stopped = None
     for layer, names in LAYERS:
         for wave in WAVES[layer]:
-            stored.update(_write_wave(spark, model, wave, root, threads))
+            stored.update(write_tables(model.tables(wave), root, threads))
             model = MedalModel.from_tables(stored)
             model.loaded_at = loaded_at
         if rule_list:
@@ -175,19 +169,14 @@ def daily_stage_load(spark: SparkSession, data_dir: str, day=None, target: str |
     rows leaves none of its old ones. Returns the bronze rows of the loaded days.
     """
     root = target or new_work_dir(spark, "stage")
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
     feed = read_feed(spark, data_dir)
     if day is not None:
         feed = feed.where(F.col("stage_day") == F.lit(day).cast("date"))
-    bronze = bronze_medalists_raw(feed, stamp)
-    rejected = bronze_medalists_rejected(feed, stamp)
-    days = staged_days(feed) if day is None else [day]
-    replace_day_partitions(bronze, f"{root}/{BRONZE_DIR}", days=days)
-    replace_day_partitions(rejected, f"{root}/{QUARANTINE_DIR}", days=days)
-    out = spark.read.parquet(f"{root}/{BRONZE_DIR}")
+    load_days(feed, root, staged_days(feed) if day is None else [day], loaded_at)
+    out = read_bronze(spark, root)
     if day is not None:
         out = out.where(F.col("stage_day") == F.lit(day).cast("date"))
-    return out.select(*[c for c in bronze.columns])
+    return out
 
 
 MEDAL_TABLE_PAYLOAD = ["wikidata_id_atleta", "wikidata_id_evento", "wikidata_id_delegacion", "wikidata_id_pais", "tipo"]

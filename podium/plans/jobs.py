@@ -25,6 +25,8 @@ from podium.plans.builds import (
     full_build,
     incremental_medal_upsert,
 )
+from podium.plans.publishing import publish_reports
+from podium.plans.stage_loads import reprocess_quarantine, verified_stage_load
 from pyspark.sql import functions as F
 
 from podium.functions.cleanse import clean
@@ -34,7 +36,10 @@ from podium.schema import FEED_COLUMNS, STAGING_COLUMNS
 from podium.session import new_work_dir
 from podium.sources.io import read_feed, read_input, write_table
 
-__all__ = ["bi_refresh", "check_suite", "daily_stage_load", "full_build", "incremental_medal_upsert"]
+__all__ = [
+    "bi_refresh", "check_suite", "daily_stage_load", "full_build", "incremental_medal_upsert", "publish_reports",
+    "reprocess_quarantine", "verified_stage_load",
+]
 
 
 def _model(spark: SparkSession, data_dir: str) -> MedalModel:
@@ -94,6 +99,15 @@ def silver_medalla(spark, data_dir):
     return _model(spark, data_dir).silver_medalla
 
 
+def recover_medal_ids(spark, data_dir, target=None):
+    """Write the medal table completed with medals whose missing ids their links give; returns the rows that lacked one."""
+    accepted = accept(read_feed(spark, data_dir))
+    recovered = S.recovered_medals(accepted)
+    medals = S.silver_medalla(accepted)
+    _stored(medals.union(recovered.where("recuperada").select(*medals.columns)), "silver_medalla", target)
+    return recovered.drop("wikidata_id_delegacion")
+
+
 def apply_event_overrides(spark, data_dir):
     m = _model(spark, data_dir)
     return S.silver_evento_with_overrides(m.bronze_medalists_raw, read_input(spark, data_dir, "event_overrides"))
@@ -208,6 +222,10 @@ def measure_summary(spark, data_dir):
     return R.measure_summary(m.fact_core, m.dim_pais)
 
 
+def measures_by_filter(spark, data_dir):
+    return R.measures_by_filter(_model(spark, data_dir).fact_core)
+
+
 def medals_by_sport(spark, data_dir):
     return R.medals_by_sport(_model(spark, data_dir).fact_core)
 
@@ -323,6 +341,14 @@ def country_medal_progression(spark, data_dir):
     return A.country_medal_progression(accept(read_feed(spark, data_dir)))
 
 
+def birth_country_flow(spark, data_dir):
+    return A.birth_country_flow(accept(read_feed(spark, data_dir)))
+
+
+def entity_conflicts(spark, data_dir):
+    return A.entity_conflicts(accept(read_feed(spark, data_dir)))
+
+
 def athlete_career_span(spark, data_dir):
     return A.athlete_career_span(accept(read_feed(spark, data_dir)))
 

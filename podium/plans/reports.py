@@ -61,6 +61,39 @@ def measure_summary(fact: DataFrame, dim_pais: DataFrame) -> DataFrame:
     return out.withColumn("paises", F.col("paises").cast("bigint"))
 
 
+# Filter values of the report's sex and medal slicers; the last of each keeps all rows.
+SEX_FILTERS = ["female", "male", "todos"]
+MEDAL_FILTERS = ["gold", "silver", "bronze", "todas"]
+
+
+def measures_by_filter(fact: DataFrame) -> DataFrame:
+    """The measures per sport under each combination of the sex and medal slicers."""
+
+    def choices(values: list[str]) -> Column:
+        return F.explode(F.array(*map(F.lit, values)))
+
+    def chosen(field: str, choice: str, everything: str) -> Column:
+        return (F.col(choice) == everything) | F.coalesce(F.col(field) == F.col(choice), F.lit(False))
+
+    used = ["nombre_deporte", "id_atleta", "tipo_medalla", "sexo", "fecha_nacimiento"]
+    filtered = fact.select(*used, choices(SEX_FILTERS).alias("filtro_sexo")).select(
+        "*", choices(MEDAL_FILTERS).alias("filtro_medalla")
+    )
+    measures = fact_measures(
+        filters={
+            "sexo": chosen("sexo", "filtro_sexo", "todos"),
+            "tipo_medalla": chosen("tipo_medalla", "filtro_medalla", "todas"),
+        }
+    )
+    named = {"medallas": measures["total"]} | {
+        name: measures[name]
+        for name in (
+            "atletas", "oro", "plata", "bronce", "edad_media", "medallas_por_atleta", "cuota_oro", "femeninas", "masculinas",
+        )
+    }
+    return summarize(filtered, named, ["nombre_deporte", "filtro_sexo", "filtro_medalla"])
+
+
 def medals_by_sport(fact: DataFrame) -> DataFrame:
     return fact.groupBy("nombre_deporte").agg(count_rows().alias("medallas")).orderBy(F.desc("medallas"))
 

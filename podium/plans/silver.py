@@ -7,7 +7,7 @@ key spelled two ways gives two rows, which the checks then report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.cleanse import clean, nullify, safe_date, safe_double, surrogate_key
@@ -204,3 +204,27 @@ def silver_medalla(bronze: DataFrame) -> DataFrame:
         "wikidata_id_pais",
         "tipo",
     )
+
+
+def id_from_link(link) -> Column:
+    """The entity id after the last ``/`` of a link; NULL unless that part is ``Q`` and digits only."""
+    return F.nullif(F.regexp_extract(link, r"(?s)\A.*/(Q[0-9]+)\z", 1), F.lit(""))
+
+
+def recovered_medals(accepted: DataFrame) -> DataFrame:
+    """Accepted rows that lack an athlete or event id, with the ids that their links give.
+
+    Has the columns of ``silver_medalla`` (its key is NULL while an id is unknown),
+    ``stage_day`` and ``recuperada``: whether both ids are known now.
+    """
+    athlete, event = clean("medalist_wikidata_id"), clean("event_wikidata_id")
+    rows = accepted.where(athlete.isNull() | event.isNull()).select(
+        F.coalesce(athlete, id_from_link("medalist_link")).alias("wikidata_id_atleta"),
+        F.coalesce(event, id_from_link("event_link")).alias("wikidata_id_evento"),
+        clean("delegation_wikidata_id").alias("wikidata_id_delegacion"),
+        F.coalesce(clean("country_medal_wikidata_id"), F.lit(UNKNOWN_KEY)).alias("wikidata_id_pais"),
+        F.col("medal").alias("tipo"),
+        "stage_day",
+    )
+    key = surrogate_key("wikidata_id_atleta", "wikidata_id_evento")
+    return rows.select(key.alias("id_medalla"), "*", key.isNotNull().alias("recuperada"))

@@ -16,6 +16,17 @@ from podium.operators.history import latest_per_key
 
 BRONZE_DIR = "bronze_medalists_raw"
 QUARANTINE_DIR = "bronze_medalists_rejected"
+RELEASED_DIR = "bronze_medalists_released"
+
+
+def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
 
 
 def replace_day_partitions(df: DataFrame, path: str, day_col: str = "stage_day", days: list | None = None) -> None:
@@ -84,29 +95,21 @@ class KeyedDayTable:
 
     def snapshot_day(self):
         """The last day folded into the current snapshot, or None."""
-        snaps = self._read_optional(self.snapshot_path)
+        snaps = read_optional(self.spark, self.snapshot_path)
         return None if snaps is None else snaps.select(F.max("upto")).first()[0]
 
     def pending_days(self) -> int:
         """How many merged days are not yet in the snapshot."""
-        deltas = self._read_optional(self.delta_path)
+        deltas = read_optional(self.spark, self.delta_path)
         if deltas is None:
             return 0
         upto = self.snapshot_day()
         newer = deltas if upto is None else deltas.where(F.col("delta_day") > F.lit(upto))
         return newer.select("delta_day").distinct().count()
 
-    def _read_optional(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return None
-
     def read(self) -> DataFrame | None:
-        snaps = self._read_optional(self.snapshot_path)
-        deltas = self._read_optional(self.delta_path)
+        snaps = read_optional(self.spark, self.snapshot_path)
+        deltas = read_optional(self.spark, self.delta_path)
         if snaps is None and deltas is None:
             return None
         if deltas is not None and deltas.isEmpty():  # every merged day was sent again without rows
@@ -124,7 +127,7 @@ class KeyedDayTable:
 
     def compact(self) -> None:
         """Fold every day's delta into a new snapshot covering all merged days."""
-        deltas = self._read_optional(self.delta_path)
+        deltas = read_optional(self.spark, self.delta_path)
         if deltas is None:
             return
         last_day = max(filter(None, [deltas.agg(F.max("delta_day")).first()[0], self.snapshot_day()]), default=None)
