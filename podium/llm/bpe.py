@@ -61,6 +61,7 @@ class BytePairCoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ids = model["vocab"]
         self.names = {i: name for name, i in (ids | self.special).items()}
+        self.decimals = list(map(str, range(max(self.names) + 1)))
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", SPACE)).findall
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
@@ -231,6 +232,10 @@ class BytePairCoder:
         """Names of the tokens with a space between; the vocabulary has no rule to undo them."""
         return " ".join(map(self.names.__getitem__, ids))
 
+    def spell(self, ids: list[int]) -> str:
+        """The ids in decimal with a space between."""
+        return " ".join(map(self.decimals.__getitem__, ids))
+
 
 @lru_cache(maxsize=2)
 def coder(path: str) -> BytePairCoder:

@@ -66,7 +66,7 @@ def digest_tokens(encoded: DataFrame) -> DataFrame:
         coder, found = bpe.coder(path), []
         for row in batch.column(position):
             ids = row.values.to_pylist()
-            spelled = " ".join(map(str, ids)), coder.decode(ids)
+            spelled = coder.spell(ids), coder.decode(ids)
             found.append((len(ids), *(sha256(x.encode()).hexdigest() for x in spelled)))
         return zip(*found)
 
