@@ -24,6 +24,15 @@ WORDS_KEPT = 250_000  # encoded words that a worker remembers, twice: the latest
 LETTERS = 256  # a byte is a letter; it is another letter at the end of a word
 # White space of Unicode, which the patterns of the vocabulary file mean by \s.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters and digits (code points in hex) of newer Unicode versions than the vocabulary's own library knows.
+NEWER = (
+    "558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf 10940-10959 "
+    "10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f 12475-1247f 12550-12686 "
+    "16ea0-16eb8 16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2 18e00-19191 "
+    "191a0-191d2 1b123-1b128 1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff 1e6c0-1e6de "
+    "1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e 2cea2-2cead "
+    "323b0-33479 3d000-3fc3f"
+)
 SEPARATORS = re.compile(r"[\x1c-\x1f]")  # white space for str.split, but not for Unicode
 
 
@@ -32,6 +41,14 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def word_pattern(split: str) -> regex.Pattern:
+    """The vocabulary's pattern of words, with white space, letters and digits as its library knows them."""
+    newer = regex.sub("[0-9a-f]+", lambda x: rf"\U{int(x[0], 16):08x}", NEWER).replace(" ", "")
+    for kind in (r"\p{L}", r"\p{N}"):
+        split = split.replace(kind, f"[{kind}--[{newer}]]")
+    return regex.compile(split.replace(r"\s", SPACE), regex.V1)
+
+
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
 
@@ -63,7 +80,7 @@ class BytePairCoder:
         self.names = {i: name for name, i in (ids | self.special).items()}
         self.decimals = list(map(str, range(max(self.names) + 1)))
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split.replace(r"\s", SPACE)).findall
+        self.words = word_pattern(split).findall
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self._learn(ids, [m if isinstance(m, list) else m.split(" ") for m in model["merges"]])
         self.split = regex.compile(f"[^{SPACE}]+").findall
