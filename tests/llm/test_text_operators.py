@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,6 +40,7 @@ words = st.text(alphabet="abehlnorst'", min_size=1, max_size=20)
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(words | st.text(max_size=12) | st.sampled_from(["<|endoftext|>", "Σ", "İ", "½"]), max_size=8))
+@example([":\U0003d000", ":\u088f"])  # newer than the library's Unicode data
 def test_encoding_equals_library(coder, library, parts):
     text = " ".join(parts)
     ids = coder.encode_batch([text])[0]
