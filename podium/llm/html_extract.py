@@ -98,7 +98,7 @@ class Page(HTMLParser):
         mark = " ".join([tag, *(names[k] for k in ("class", "id", "role") if names.get(k))])
         if "hidden" in names or names.get("aria-hidden") == "true" or HIDDEN.search(names.get("style", "")):
             mark += " hidden"
-        mark = re.sub(r"\d+", "0", mark.lower())
+        mark = re.sub(r"\d+", "0", " ".join(mark.lower().split()))  # a line of its own in shape()
         parent = self.open[-1][1]
         if len(self.open) > DEPTH:
             place = parent

@@ -246,5 +246,18 @@ def test_page_text(spark):
     assert html_extract.extract_text(found.limit(0)).count() == 0
 
 
+def site_texts(spark, pages):
+    """Main texts of one site's pages."""
+    rows = [(i, f"http://site.example/{i}", html) for i, html in enumerate(pages)]
+    found = html_extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_line_breaks_in_attributes(spark):
+    """Pages made up for the test."""
+    page = "<body><div class='wide\n  story\u2028x' id='a\r\nb' role='\n'><p>Story {0}</p></div>"
+    assert site_texts(spark, [page.format(i) for i in range(2)]) == ["Story 0", "Story 1"]
+
+
 def test_vocabulary_paths():
     assert os.path.exists(bpe.default_vocabulary()) and os.path.exists(token_counts.default_pieces())
