@@ -15,7 +15,7 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from podium.llm.rows import append_columns, row_batches
 
@@ -42,6 +42,7 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 DEPTH = 60  # elements below this level count as part of the one at it
 PARTS = 64  # of a site's pages, which may be in different tasks
 PAGES = 3  # pages that must agree before a text counts as part of the template
+SHARE = 0.5  # of the site's pages that must have it, too
 
 
 @dataclass
@@ -58,6 +59,13 @@ class Slot:
     def pack(self) -> list:
         return [self.mark, self.pages, self.digest, self.chars, self.link_chars, [s.pack() for s in self.below]]
 
+    def add(self, digest: int, chars: int, link_chars: int) -> None:
+        """Add what the slot holds on one more page."""
+        self.pages += 1
+        self.digest = self.digest if self.digest == digest else None
+        self.chars += chars
+        self.link_chars += link_chars
+
     @staticmethod
     def unpack(packed: list) -> Slot:
         return Slot(*packed[:5], [Slot.unpack(p) for p in packed[5]])
@@ -131,6 +139,21 @@ class Page(HTMLParser):
         """The same for all pages with the same slots."""
         return "\n".join(f"{parent} {slot.mark}" for parent, slot in zip(self.parents, self.slots))
 
+    def fill(self) -> list[int]:
+        """What the slots hold; with the shape, the same for all copies of a page."""
+        return [n for slot in self.slots for n in (slot.digest, slot.chars, slot.link_chars)]
+
+
+def slots_of(shape: str) -> list[Slot]:
+    """Empty slots of the pages with this shape, in page order."""
+    slots: list[Slot] = []
+    for line in shape.split("\n"):
+        parent, _, mark = line.partition(" ")
+        slots.append(Slot(mark))
+        if len(slots) > 1:
+            slots[int(parent)].below.append(slots[-1])
+    return slots
+
 
 def align(left: list[Slot], right: list[Slot]) -> tuple[int, list[tuple[int | None, int | None]]]:
     """Simple tree matching of two rows of siblings: most slots matched in order, and the pairs of siblings."""
@@ -181,11 +204,6 @@ def article_slots(page: Slot, template: Slot) -> set[int]:
     marked = _holds_article(page)
     found: set[int] = set()
 
-    def varies(slot: Slot) -> bool:
-        return slot.chars > 0 and slot.digest is None or any(map(varies, slot.below))
-
-    differs = varies(template)  # else all pages are copies and tell nothing
-
     def visit(slot: Slot, known: Slot | None, inside: bool) -> None:
         tag, _, names = slot.mark.partition(" ")
         inside |= tag in ARTICLE
@@ -193,7 +211,7 @@ def article_slots(page: Slot, template: Slot) -> set[int]:
         apart |= not inside and (tag == "header" or bool(HEADER.search(names)))
         if apart and (tag in APART or not _holds_article(slot)):
             return
-        constant = known is not None and differs and known.pages >= PAGES and known.digest is not None
+        constant = known is not None and known.digest is not None and known.pages >= max(PAGES, SHARE * template.pages)
         linked = known is not None and 2 * known.link_chars > known.chars
         if inside if marked else not constant and not linked:
             found.add(id(slot))
@@ -213,42 +231,42 @@ def _template(packed: str) -> Slot:
 
 @lru_cache(maxsize=4096)
 def _article_numbers(shape: str, packed: str) -> frozenset[int]:
-    slots: list[Slot] = []
-    for line in shape.split("\n"):
-        parent, _, mark = line.partition(" ")
-        slots.append(Slot(mark))
-        if len(slots) > 1:
-            slots[int(parent)].below.append(slots[-1])
+    slots = slots_of(shape)
     found = article_slots(slots[0], _template(packed))
     return frozenset(i for i, slot in enumerate(slots) if id(slot) in found)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The template of each ``site`` (``template``), merged from all its pages in ``html``.
+    """The template of each ``site`` (``template``), merged from all its different pages in ``html``.
 
-    Each task merges the pages it reads, so a site has a row per task at most
-    when the templates themselves are merged, one by one.
+    Copies of a page count once. Each task merges the pages it gets, so a site has
+    a row per task at most when the templates themselves are merged, one by one.
     """
     schema = StructType([StructField("site", StringType()), StructField("template", StringType())])
+    filled = StructType([
+        StructField("site", StringType()), StructField("shape", StringType()), StructField("fill", ArrayType(LongType())),
+    ])
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        seen: dict[tuple[str, str], Slot] = {}
-        sites: dict[str, Slot] = {}
-
-        def settle() -> None:
-            for (site, _), slot in seen.items():
-                sites[site] = merge(sites[site], slot) if site in sites else slot
-            seen.clear()
-
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for site, html in zip(batch.column(0), batch.column(1)):
                 page = Page(html.as_py() or "")
-                key = site.as_py(), page.shape()
-                if key in seen:
-                    _add(seen[key], page.slots[0])
+                yield {"site": site.as_py(), "shape": page.shape(), "fill": page.fill()}
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        sites: dict[str, Slot] = {}
+        for batch in batches:
+            seen: dict[tuple[str, str], list[Slot]] = {}
+            for site, shape, fill in zip(*(column.to_pylist() for column in batch.columns)):
+                if (site, shape) in seen:
+                    for slot, *held in zip(seen[site, shape], fill[::3], fill[1::3], fill[2::3]):
+                        slot.add(*held)
                 else:
-                    seen[key] = page.slots[0]
-            settle()
+                    seen[site, shape] = slots_of(shape)
+                    for slot, *held in zip(seen[site, shape], fill[::3], fill[1::3], fill[2::3]):
+                        slot.digest, slot.chars, slot.link_chars = held
+            for (site, _), slots in seen.items():
+                sites[site] = merge(sites[site], slots[0]) if site in sites else slots[0]
         for site, slot in sites.items():
             yield {"site": site, "template": json.dumps(slot.pack())}
 
@@ -261,21 +279,12 @@ def templates(pages: DataFrame) -> DataFrame:
                 whole = merge(whole, slot) if whole else slot
             yield {"site": site, "template": json.dumps(whole.pack())}
 
-    learnt = pages.select("site", "html").mapInArrow(lambda batches: row_batches(learn(batches), schema), schema)
+    different = pages.select("site", "html").mapInArrow(lambda batches: row_batches(read(batches), filled), filled).distinct()
+    learnt = different.mapInArrow(lambda batches: row_batches(learn(batches), schema), schema)
     ordered = learnt.repartition("site").sortWithinPartitions("site", "template")
     return ordered.mapInArrow(lambda batches: row_batches(join(batches), schema), schema)
 
 
-def _add(slot: Slot, other: Slot) -> None:
-    """Add a page of the same shape."""
-    slot.pages += other.pages
-    slot.chars += other.chars
-    slot.link_chars += other.link_chars
-    slot.digest = slot.digest if slot.digest == other.digest else None
-    for a, b in zip(slot.below, other.below):
-        _add(a, b)
-
-
 def extract_text(df: DataFrame, url: str = "url", html: str = "html", output: str = "text") -> DataFrame:
     """Rows of ``df`` with the main text of each page; a null page has an empty one.
 

@@ -259,5 +259,16 @@ def test_line_breaks_in_attributes(spark):
     assert site_texts(spark, [page.format(i) for i in range(2)]) == ["Story 0", "Story 1"]
 
 
+def test_copied_and_rare_elements_stay(spark):
+    """Pages made up for the test: copies of one story, and a quotation that few pages of the site have."""
+    page = "<body><div class=top>Our site</div><div class=text><p>Story {0}</p>{1}</div>"
+    quoted = page.format("q", "<blockquote>Quoted</blockquote>")
+    few = [page.format(i, "<table><tr><td>Same table</table>") for i in range(3)]
+    texts = site_texts(spark, [quoted] * 4 + few + [page.format(i, "") for i in range(3, 12)])
+    assert texts[:4] == ["Story q Quoted"] * 4
+    assert texts[4:8] == [*(f"Story {i} Same table" for i in range(3)), "Story 3"]
+    assert site_texts(spark, [quoted] * 5) == ["Our site Story q Quoted"] * 5
+
+
 def test_vocabulary_paths():
     assert os.path.exists(bpe.default_vocabulary()) and os.path.exists(token_counts.default_pieces())
