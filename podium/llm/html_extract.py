@@ -54,21 +54,23 @@ class Slot:
     digest: int | None = 0  # of its own text; nothing if pages differ
     chars: int = 0
     link_chars: int = 0
+    elements: int = 0
     below: list[Slot] = field(default_factory=list)
 
     def pack(self) -> list:
-        return [self.mark, self.pages, self.digest, self.chars, self.link_chars, [s.pack() for s in self.below]]
+        return [self.mark, self.pages, self.digest, self.chars, self.link_chars, self.elements, [s.pack() for s in self.below]]
 
-    def add(self, digest: int, chars: int, link_chars: int) -> None:
+    def add(self, digest: int, chars: int, link_chars: int, elements: int) -> None:
         """Add what the slot holds on one more page."""
         self.pages += 1
         self.digest = self.digest if self.digest == digest else None
         self.chars += chars
         self.link_chars += link_chars
+        self.elements += elements
 
     @staticmethod
     def unpack(packed: list) -> Slot:
-        return Slot(*packed[:5], [Slot.unpack(p) for p in packed[5]])
+        return Slot(*packed[:6], [Slot.unpack(p) for p in packed[6]])
 
 
 class Page(HTMLParser):
@@ -115,6 +117,7 @@ class Page(HTMLParser):
             self.slots.append(Slot(mark))
             self.parents.append(parent)
             self.slots[parent].below.append(self.slots[-1])
+        self.slots[place].elements += 1
         self.open.append((tag, place))
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,7 +144,7 @@ class Page(HTMLParser):
 
     def fill(self) -> list[int]:
         """What the slots hold; with the shape, the same for all copies of a page."""
-        return [n for slot in self.slots for n in (slot.digest, slot.chars, slot.link_chars)]
+        return [n for slot in self.slots for n in (slot.digest, slot.chars, slot.link_chars, slot.elements)]
 
 
 def slots_of(shape: str) -> list[Slot]:
@@ -187,40 +190,63 @@ def merge(template: Slot, other: Slot) -> Slot:
     ]
     same = template.digest if template.digest == other.digest else None
     chars, link_chars = template.chars + other.chars, template.link_chars + other.link_chars
-    return Slot(template.mark, template.pages + other.pages, same, chars, link_chars, below)
+    elements = template.elements + other.elements
+    return Slot(template.mark, template.pages + other.pages, same, chars, link_chars, elements, below)
 
 
-def _holds_article(slot: Slot) -> bool:
-    return any(s.mark.split(" ", 1)[0] in ARTICLE or _holds_article(s) for s in slot.below)
+@dataclass(eq=False)
+class Region:
+    """The part of a page in one kind of article element, without the articles in it; or what is in none."""
+
+    tag: str
+    around: Region | None
+    doubtful: bool  # named as comments, related pages and the like, or among them
+    elements: float = 1.0  # on a page, on average
+    chars: float = 0.0  # of its varying text on a page, on average
+    slots: list[Slot] = field(default_factory=list)
 
 
 def article_slots(page: Slot, template: Slot) -> set[int]:
     """Which slots of a page (by ``id``) hold its article.
 
-    Elements named as menus, adverts and the like never do. Where a page marks
-    its article, that is taken whole. Elsewhere the slots count whose text varies
-    between the site's pages and isn't mostly links.
+    Text that is the same on a large share of the site's pages never does, nor do
+    elements named as menus, adverts and the like, nor lists of links outside
+    articles. The rest is weighed by region: an article element marks the main text
+    if it holds more than the rest of the page, while teasers and comments, which
+    are article elements too, hold less than the text they accompany. How much a
+    slot holds is taken from all pages of the site.
     """
-    marked = _holds_article(page)
-    found: set[int] = set()
+    regions = [Region("", None, False)]
 
-    def visit(slot: Slot, known: Slot | None, inside: bool) -> None:
+    def visit(slot: Slot, known: Slot, region: Region, apart: bool) -> None:
         tag, _, names = slot.mark.partition(" ")
-        inside |= tag in ARTICLE
-        apart = tag in APART or bool(NAMED_APART.search(names)) and tag not in ("html", "body", "main")
-        apart |= not inside and (tag == "header" or bool(HEADER.search(names)))
-        if apart and (tag in APART or not _holds_article(slot)):
+        if tag in APART:
             return
-        constant = known is not None and known.digest is not None and known.pages >= max(PAGES, SHARE * template.pages)
-        linked = known is not None and 2 * known.link_chars > known.chars
-        if inside if marked else not constant and not linked:
-            found.add(id(slot))
-        pairs = align(slot.below, known.below)[1] if known else [(i, None) for i in range(len(slot.below))]
-        for i, j in pairs:
+        apart |= bool(NAMED_APART.search(names)) and tag not in ("html", "body", "main")
+        if tag in ARTICLE:
+            region = Region(tag, region, apart, max(known.elements / known.pages, 1.0))
+            regions.append(region)
+            apart = False
+        apart |= region.tag not in ARTICLE and (tag == "header" or bool(HEADER.search(names)))
+        constant = known.digest is not None and known.pages >= max(PAGES, SHARE * template.pages)
+        linked = region.tag not in ARTICLE and 2 * known.link_chars > known.chars
+        if not (apart or constant or linked):
+            region.slots.append(slot)
+            region.chars += known.chars / known.pages
+        for i, j in align(slot.below, known.below)[1]:
             if i is not None:
-                visit(slot.below[i], None if j is None else known.below[j], inside)
+                visit(slot.below[i], slot.below[i] if j is None else known.below[j], region, apart)
 
-    visit(page, template, False)
+    visit(page, template, regions[0], False)
+    most = max(regions, key=lambda r: r.chars / r.elements)
+    comments = most.doubtful and most.elements >= 2  # long ones don't displace a short story
+    found: set[int] = set()
+    for region in regions:
+        large = comments or 2 * region.chars / region.elements > most.chars / most.elements
+        if region is most or large and not region.doubtful:
+            found.update(map(id, region.slots))
+            while (region := region.around) and region.tag in ARTICLE:  # a title may stand beside the inner element
+                found.update(map(id, region.slots))
     return found
 
 
@@ -258,13 +284,14 @@ def templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             seen: dict[tuple[str, str], list[Slot]] = {}
             for site, shape, fill in zip(*(column.to_pylist() for column in batch.columns)):
+                held = zip(*(fill[i::4] for i in range(4)))
                 if (site, shape) in seen:
-                    for slot, *held in zip(seen[site, shape], fill[::3], fill[1::3], fill[2::3]):
-                        slot.add(*held)
+                    for slot, values in zip(seen[site, shape], held):
+                        slot.add(*values)
                 else:
                     seen[site, shape] = slots_of(shape)
-                    for slot, *held in zip(seen[site, shape], fill[::3], fill[1::3], fill[2::3]):
-                        slot.digest, slot.chars, slot.link_chars = held
+                    for slot, values in zip(seen[site, shape], held):
+                        slot.digest, slot.chars, slot.link_chars, slot.elements = values
             for (site, _), slots in seen.items():
                 sites[site] = merge(sites[site], slots[0]) if site in sites else slots[0]
         for site, slot in sites.items():

@@ -270,5 +270,24 @@ def test_copied_and_rare_elements_stay(spark):
     assert site_texts(spark, [quoted] * 5) == ["Our site Story q Quoted"] * 5
 
 
+def test_articles_that_are_not_the_main_text(spark):
+    """Pages made up for the test: teasers and comments are article elements, the story is in a plain one."""
+    story = "<div class=story><p>Story {0} is told at length, with all that happened on day {0}.</p></div>"
+    teasers = "".join(f"<article class=card><h2>Teaser {n} of {{0}}</h2></article>" for n in range(9))
+    comments = "<section id=comments>" + "<article><p>Nice {0}</p></article>" * 9 + "</section>"
+    told = [f"Story {i} is told at length, with all that happened on day {i}." for i in range(4)]
+    for page in (story + teasers, f"<main>{story}{teasers}</main>", story + comments, f"<article>{story}{comments}</article>"):
+        assert site_texts(spark, [page.format(i) for i in range(4)]) == told
+    # A page of teasers only has no other main text.
+    front = site_texts(spark, [*((story + teasers).format(i) for i in range(4)), teasers.format("all")])[-1]
+    assert front == " ".join(f"Teaser {n} of all" for n in range(9))
+
+
+def test_repeated_text_in_articles(spark):
+    """Pages made up for the test."""
+    page = "<article><h1>Title {0}</h1><p>Story {0}</p><div class=terms>All rights reserved</div></article>"
+    assert site_texts(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Story {i}" for i in range(4)]
+
+
 def test_vocabulary_paths():
     assert os.path.exists(bpe.default_vocabulary()) and os.path.exists(token_counts.default_pieces())
