@@ -20,15 +20,15 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from podium.llm.rows import append_columns, row_batches
 
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_NEXT = frozenset("dd dt li option p td th tr".split())  # end where the next block of their kind begins
 # Elements that hold no article text.
 APART = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
-    "textarea".split()
+    "aside button canvas datalist dialog footer head iframe label legend menu nav noscript object script select style "
+    "svg template textarea".split()
 )
 ARTICLE = frozenset(["article", "main"])
 # Words in class, id and role that name such elements.
@@ -102,7 +102,7 @@ class Page(HTMLParser):
         self.same_block = self.in_link = False
         if tag in VOID:
             return
-        if self.open[-1][0] == "p" or (tag in CLOSED_BY_NEXT and self.open[-1][0] == tag):
+        if (self.open[-1][0] == "p" and tag != "label") or (tag in CLOSED_BY_NEXT and self.open[-1][0] == tag):
             self.open.pop()
         names = {k: v or "" for k, v in attrs}
         mark = " ".join([tag, *(names[k] for k in ("class", "id", "role") if names.get(k))])
@@ -196,11 +196,11 @@ def merge(template: Slot, other: Slot) -> Slot:
 
 @dataclass(eq=False)
 class Region:
-    """The part of a page in one kind of article element, without the articles in it; or what is in none."""
+    """The part of a page in one kind of article element or form, without those in it; or what is in none."""
 
     tag: str
     around: Region | None
-    doubtful: bool  # named as comments, related pages and the like, or among them
+    doubtful: bool  # a form, or named as comments, related pages and the like, or among them
     elements: float = 1.0  # on a page, on average
     chars: float = 0.0  # of its varying text on a page, on average
     slots: list[Slot] = field(default_factory=list)
@@ -213,8 +213,9 @@ def article_slots(page: Slot, template: Slot) -> set[int]:
     elements named as menus, adverts and the like, nor lists of links outside
     articles. The rest is weighed by region: an article element marks the main text
     if it holds more than the rest of the page, while teasers and comments, which
-    are article elements too, hold less than the text they accompany. How much a
-    slot holds is taken from all pages of the site.
+    are article elements too, hold less than the text they accompany. A form's text
+    counts only if the form holds more than any other region, as where it wraps the
+    whole page. How much a slot holds is taken from all pages of the site.
     """
     regions = [Region("", None, False)]
 
@@ -223,8 +224,8 @@ def article_slots(page: Slot, template: Slot) -> set[int]:
         if tag in APART:
             return
         apart |= bool(NAMED_APART.search(names)) and tag not in ("html", "body", "main")
-        if tag in ARTICLE:
-            region = Region(tag, region, apart, max(known.elements / known.pages, 1.0))
+        if tag in ARTICLE or tag == "form" and not apart:
+            region = Region(tag, region, apart or tag == "form", max(known.elements / known.pages, 1.0))
             regions.append(region)
             apart = False
         apart |= region.tag not in ARTICLE and (tag == "header" or bool(HEADER.search(names)))
@@ -239,14 +240,16 @@ def article_slots(page: Slot, template: Slot) -> set[int]:
 
     visit(page, template, regions[0], False)
     most = max(regions, key=lambda r: r.chars / r.elements)
-    comments = most.doubtful and most.elements >= 2  # long ones don't displace a short story
+    # Long comments or a long form don't displace a short story.
+    beside = most.doubtful and (most.elements >= 2 or most.tag == "form")
     found: set[int] = set()
     for region in regions:
-        large = comments or 2 * region.chars / region.elements > most.chars / most.elements
+        large = beside or 2 * region.chars / region.elements > most.chars / most.elements
         if region is most or large and not region.doubtful:
             found.update(map(id, region.slots))
-            while (region := region.around) and region.tag in ARTICLE:  # a title may stand beside the inner element
-                found.update(map(id, region.slots))
+            while region := region.around:
+                if region.tag in ARTICLE:  # a title may stand beside the inner element
+                    found.update(map(id, region.slots))
     return found
 
 

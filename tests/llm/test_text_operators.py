@@ -289,5 +289,15 @@ def test_repeated_text_in_articles(spark):
     assert site_texts(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Story {i}" for i in range(4)]
 
 
+def test_forms_around_the_text(spark):
+    """Pages made up for the test: a form holds the whole page, or only questions."""
+    asked = "<p><label>Your name {0}</label><input><select><option>{0}</select><button>Send {0}</button></p>"
+    marked = f"<form id=page><main><h1>Title {{0}}</h1><article><p>Story {{0}}</p></article></main>{asked}</form>"
+    plain = f"<form id=page><div class=top>Our site</div><div class=text><p>Story {{0}}</p></div>{asked}</form>"
+    small = f"<div class=text><p>Story {{0}} and more</p></div><form>For {{0}}: {asked}</form>"
+    for page, text in ((marked, "Title {0} Story {0}"), (plain, "Story {0}"), (small, "Story {0} and more")):
+        assert site_texts(spark, [page.format(i) for i in range(4)]) == [text.format(i) for i in range(4)]
+
+
 def test_vocabulary_paths():
     assert os.path.exists(bpe.default_vocabulary()) and os.path.exists(token_counts.default_pieces())
