@@ -47,8 +47,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
-    encoded = bpe.encode(docs.select("doc_id", "source", "text")).drop("text")
+    """Token ids of every document with its place in the mix.
+
+    Rows of a table with several files are read in any order, so the places are
+    worked out again: they depend on the documents only, not on their order.
+    """
+    placed = mixing.mix_sources(docs.select("doc_id", "source", "text")).orderBy("mix_cycle", "mix_slot", "mix_place")
+    encoded = bpe.encode(placed).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
