@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections import deque
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,34 +61,39 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(role(r), unescape(text)) for r, text in TURN.findall(formatted)]
 
 
-@dataclass(frozen=True)
-class Window:
-    """Turns ``start`` to ``end`` are new; the turns in ``context`` are repeated before them."""
-
-    start: int
-    end: int
-    context: list[int] = field(default_factory=list)
-
-
-def choose_windows(tokens: np.ndarray, system: int | None, start: int, budget: int, history: int) -> Iterator[Window]:
-    """Cut turns into windows of at most ``budget`` tokens, read off the prefix sums of the turns' tokens.
+def cut_windows(turns: Iterable[dict], budget: int, history: int) -> Iterator[tuple[list[dict], list[dict]]]:
+    """Cut turns into windows of at most ``budget`` tokens: the repeated turns of each, and its new ones.
 
     A window repeats the system turn and as many of the last turns as ``history``
     tokens hold. A new turn that leaves no room for history goes without it, and
-    one that is over the budget by itself gets a window of its own.
+    one that is over the budget by itself gets a window of its own. Carried turns
+    are never new. Only the turns of one window and its history are held at a time.
     """
-    total = np.concatenate([[0], np.cumsum(tokens)])
-    while start < len(tokens):
-        kept = [system] if system is not None and system < start else []
-        fixed = sum(tokens[i] for i in kept)
-        first = int(np.searchsorted(total, total[start] - history))
-        if fixed + total[start + 1] - total[first] > budget:
-            first = start
-        context = kept + [i for i in range(first, start) if i not in kept]
-        room = budget - sum(tokens[i] for i in context)
-        end = max(start + 1, int(np.searchsorted(total, total[start] + room, side="right")) - 1)
-        yield Window(start, end, context)
-        start = end
+    system: dict | None = None
+    recent: deque[dict] = deque()
+    context: list[dict] = []
+    new: list[dict] = []
+    recent_tokens = used = 0
+    for turn in turns:
+        if turn["carried"] == 2:
+            if new and used + turn["tokens"] > budget:
+                yield context, new
+                new = []
+            if not new:
+                context = [system] if system else []
+                if sum(t["tokens"] for t in context) + recent_tokens + turn["tokens"] <= budget:
+                    context += [t for t in recent if t is not system]
+                used = sum(t["tokens"] for t in context)
+            new.append(turn)
+            used += turn["tokens"]
+        if system is None and turn["role"] == "system":
+            system = turn
+        recent.append(turn)
+        recent_tokens += turn["tokens"]
+        while recent_tokens > history:
+            recent_tokens -= recent.popleft()["tokens"]
+    if new:
+        yield context, new
 
 
 def format_chats(
@@ -143,26 +147,19 @@ def format_chats(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         turns = (row for batch in batches for row in batch.to_pylist())
         for (conversation, stretch), group in groupby(turns, itemgetter("id", "stretch")):
-            group = list(group)
-            if group[-1]["carried"] < 2:
-                continue  # nothing follows the history
             # The system turn may also be among the last turns of the stretch before.
-            tokens = np.array([t["tokens"] for t in group])
-            new = next(i for i, t in enumerate(group) if t["carried"] == 2)
-            system = next((i for i, t in enumerate(group) if t["role"] == "system"), None)
-            for number, w in enumerate(choose_windows(tokens, system, new, budget, history)):
-                turns_in = [*w.context, *range(w.start, w.end)]
+            for number, (context, new) in enumerate(cut_windows(group, budget, history)):
                 pieces, starts, ends, at = [], [], [], 0
-                for i in turns_in:
-                    piece = render(group[i]["role"], group[i]["text"])
-                    if i >= w.start and group[i]["role"] == "assistant":
+                for i, turn in enumerate(context + new):
+                    piece = render(turn["role"], turn["text"])
+                    if i >= len(context) and turn["role"] == "assistant":
                         starts.append(at + len(opening("assistant")))
                         ends.append(at + len(piece) - len("<|im_end|>\n"))
                     pieces.append(piece)
                     at += len(piece)
                 yield {
                     "id": conversation, "stretch": stretch, "window": number, "formatted": "".join(pieces),
-                    "n_context": len(w.context), "n_tokens": int(tokens[turns_in].sum()),
+                    "n_context": len(context), "n_tokens": sum(t["tokens"] for t in context + new),
                     "loss_starts": starts, "loss_ends": ends,
                 }
 

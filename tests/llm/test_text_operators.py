@@ -1,6 +1,7 @@
 """Operators on texts, against plain recounts of small rows and odd rows."""
 
 import hashlib
+import itertools
 import math
 import os
 from collections import Counter
@@ -226,6 +227,14 @@ def test_chats_read_back(spark):
     assert chat_format.format_chats(chats.limit(0)).count() == 0
 
 
+def test_windows_are_cut_while_turns_arrive():
+    """Turns made up for the test, without an end."""
+    turns = ({"turn": i, "role": "user" if i else "system", "tokens": 10, "carried": 2} for i in itertools.count())
+    windows = itertools.islice(chat_format.cut_windows(turns, budget=60, history=20), 3)
+    numbers = [([t["turn"] for t in context], [t["turn"] for t in new]) for context, new in windows]
+    assert numbers == [([], [0, 1, 2, 3, 4, 5]), ([0, 4, 5], [6, 7, 8]), ([0, 7, 8], [9, 10, 11])]
+
+
 def test_page_text(spark):
     """Pages made up for the test: one site marks its article, another only repeats its template."""
     marked = (
