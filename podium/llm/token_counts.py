@@ -26,8 +26,9 @@ class UnigramCounter:
     """Counts the tokens of words under a unigram model of pieces.
 
     A word is split so that the log-probabilities of its pieces add up to the
-    most. The file lists pieces by falling frequency, so by Zipf's law the piece
-    of rank r has a probability in proportion to 1 / r.
+    most. Probabilities are not measured on texts: the piece of rank r in the file
+    has one in proportion to 1 / r. The file lists pieces in the order in which they
+    were merged, and single characters last, so these get the lowest.
     """
 
     def __init__(self, pieces: list[str]) -> None:
