@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from podium.llm import (
-    bpe, chat_format, embedding_dedup, hidden_markov, html_extract, mixing, quality_classifier, quality_rules, simhash, token_counts,
+    bpe, chat_format, embedding_dedup, hidden_markov, html_extract, mixing, periodic_runs, quality_classifier,
+    quality_rules, simhash, token_counts,
 )
 from podium.llm.rows import append_columns
 from podium.sources.io import read_input
@@ -108,3 +109,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = html_extract.extract_text(read_input(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def periodic_documents(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.with_runs(documents.select("doc_id", "text")).drop("text")
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    spelled = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.col2")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.col3")).alias("period"),
+        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(spelled, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
