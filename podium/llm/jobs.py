@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from podium.llm import (
-    bpe, chat_format, embedding_dedup, hidden_markov, html_extract, mixing, periodic_runs, quality_classifier,
-    quality_rules, simhash, token_counts,
+    bpe, chat_format, embedding_dedup, hard_negatives, hidden_markov, html_extract, mixing, periodic_runs,
+    quality_classifier, quality_rules, simhash, token_counts,
 )
 from podium.llm.rows import append_columns
 from podium.sources.io import read_input
@@ -126,3 +126,8 @@ def periodic_documents(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(spelled, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def hard_negative_vectors(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its nearest kin."""
+    return hard_negatives.mine(embeddings, F.col("vec_id") % 100 == 0)
