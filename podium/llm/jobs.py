@@ -11,15 +11,15 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from podium.llm import (
     bpe, chat_format, embedding_dedup, hard_negatives, hidden_markov, html_extract, mixing, periodic_runs,
-    quality_classifier, quality_rules, simhash, token_counts,
+    quality_classifier, quality_rules, secret_scan, simhash, token_counts,
 )
-from podium.llm.rows import append_columns
+from podium.llm.rows import append_columns, materialise
 from podium.sources.io import read_input
 
 #: Grade of a rated document in SQL: harmful, poor, or good.
@@ -131,3 +131,21 @@ def periodic_documents(documents: DataFrame) -> DataFrame:
 def hard_negative_vectors(embeddings: DataFrame) -> DataFrame:
     """Hard negatives for every hundredth vector and each of its nearest kin."""
     return hard_negatives.mine(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of secrets of each kind in every document, and where all of them lie."""
+    scanned = secret_scan.scan(read_input(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    scanned = materialise(scanned, "scanned-documents")
+    spans = secret_scan.add_likely(scanned, secret_scan.train(scanned))
+
+    def spelled(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    def times(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return spans.select(
+        "doc_id", *(times(rule[0]) for rule in secret_scan.RULES),
+        F.sha2(spelled("found"), 256).alias("base_sha256"), spelled("spans").alias("spans"),
+    )
