@@ -7,13 +7,14 @@ import os
 import re
 import unicodedata
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
 from podium.llm.rows import append_columns
 
@@ -85,7 +86,7 @@ class BytePairCoder:
         self._learn(ids, [m if isinstance(m, list) else m.split(" ") for m in model["merges"]])
         self.split = regex.compile(f"[^{SPACE}]+").findall
         # Ids of words and of whole stretches between white space.
-        self.known: dict[str, tuple[int, ...]] = {name: (i,) for name, i in self.special.items()}
+        self.known = self._special_ids()
         self.older: dict[str, tuple[int, ...]] = {}
 
     def _learn(self, ids: dict[str, int], merges: list[list[str]]) -> None:
@@ -224,17 +225,24 @@ class BytePairCoder:
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text; names of special tokens in a text give their ids."""
-        chunks = [self._chunks(t) for t in texts]
+        texts = list(map(self._chunks, texts))
         if len(self.known) > WORDS_KEPT:
-            self.known, self.older = {name: (i,) for name, i in self.special.items()}, self.known
-        new = {c for c in set(chain.from_iterable(chunks)) if c not in self.known}
+            self.known, self.older = self._special_ids(), self.known
+        new = {c for c in set(chain.from_iterable(texts)) if c not in self.known}
         self.known |= {c: self.older[c] for c in new if c in self.older}
-        new = {c: [c] if c.isalpha() else self.words(c) for c in new if c not in self.older}
-        if unknown := [w for w in set(chain.from_iterable(new.values())) if w not in self.known]:
+        self.known |= self._encode_chunks([c for c in new if c not in self.older])
+        return [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in texts]
+
+    def _special_ids(self) -> dict[str, tuple[int, ...]]:
+        return {name: (i,) for name, i in self.special.items()}
+
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, tuple[int, ...]]:
+        """Token ids of stretches without white space; their words are then known."""
+        words = [(c,) if c in self.special or c.isalpha() else self.words(c) for c in chunks]
+        if unknown := list(set(chain.from_iterable(words)) - self.known.keys()):
             self._encode_words(unknown)
         known = self.known.__getitem__
-        self.known.update((c, tuple(chain.from_iterable(map(known, words)))) for c, words in new.items())
-        return [list(chain.from_iterable(map(known, c))) for c in chunks]
+        return {c: tuple(chain.from_iterable(map(known, w))) for c, w in zip(chunks, words)}
 
     def _chunks(self, text: str) -> list[str]:
         """Stretches without white space, in lower case; special tokens stand alone."""
@@ -284,6 +292,28 @@ def encode(df: DataFrame, text: str = "text", output: str = "token_ids", vocabul
     return append_columns(df, [StructField(output, ArrayType(IntegerType()))], compute)
 
 
+def digest(df: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:
+    """Rows of ``df`` with ``n_tokens`` of the whole text, and digests of its tokens and of what they decode to.
+
+    ``ids_sha256`` is that of the decimal ids joined by one space, ``decoded_sha256`` that of the
+    decoded text, both in lowercase hex. The ids never leave the task that makes them.
+    A null text is an empty one. Columns of ``df`` with these names are replaced.
+    """
+    position, path = df.columns.index(text), vocabulary or default_vocabulary()
+
+    def compute(batch: pa.RecordBatch) -> list[tuple]:
+        found = []
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            texts = [t or "" for t in batch.column(position).slice(start, TEXTS_AT_ONCE).to_pylist()]
+            for ids in coder(path).encode_batch(texts):
+                written = coder(path).spell(ids), coder(path).decode(ids)
+                found.append((len(ids), *(sha256(x.encode()).hexdigest() for x in written)))
+        return list(zip(*found))
+
+    digests = [StructField(name, StringType()) for name in ("ids_sha256", "decoded_sha256")]
+    return append_columns(df, [StructField("n_tokens", LongType()), *digests], compute)
+
+
 def decode(df: DataFrame, ids: str = "token_ids", output: str = "decoded", vocabulary: str | None = None) -> DataFrame:
     """Rows of ``df`` with the text that token ids stand for; null ids give an empty text."""
     position, path = df.columns.index(ids), vocabulary or default_vocabulary()

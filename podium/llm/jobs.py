@@ -7,19 +7,14 @@ toxic), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField
 
 from podium.llm import (
     bpe, chat_format, embedding_dedup, hard_negatives, hidden_markov, html_extract, mixing, periodic_runs,
     quality_classifier, quality_rules, secret_scan, simhash, token_counts,
 )
-from podium.llm.rows import append_columns, materialise
+from podium.llm.rows import materialise
 from podium.sources.io import read_input
 
 #: Grade of a rated document in SQL: harmful, poor, or good.
@@ -55,24 +50,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of their decoded text."""
-    encoded = bpe.encode(read_input(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    return digest_tokens(encoded).drop("token_ids")
-
-
-def digest_tokens(encoded: DataFrame) -> DataFrame:
-    """Rows of ``encoded`` with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of their ``token_ids``."""
-    position, path = encoded.columns.index("token_ids"), bpe.default_vocabulary()
-
-    def compute(batch: pa.RecordBatch) -> Iterator[list]:
-        coder, found = bpe.coder(path), []
-        for row in batch.column(position):
-            ids = row.values.to_pylist()
-            spelled = coder.spell(ids), coder.decode(ids)
-            found.append((len(ids), *(sha256(x.encode()).hexdigest() for x in spelled)))
-        return zip(*found)
-
-    digests = [StructField(name, StringType()) for name in ("ids_sha256", "decoded_sha256")]
-    return append_columns(encoded, [StructField("n_tokens", LongType()), *digests], compute)
+    return bpe.digest(read_input(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,15 @@ def test_encode_and_decode_tables(spark, texts, library):
     assert bpe.encode(texts.limit(0)).count() == 0
 
 
+def test_token_digests(texts, library):
+    for row in bpe.digest(texts).collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        written = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
+            len(ids), *(hashlib.sha256(w.encode()).hexdigest() for w in written)
+        )
+
+
 def plain_simhash(text):
     found = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     for space in "\t\n\x0b\x0c\r":
