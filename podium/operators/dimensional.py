@@ -31,7 +31,7 @@ def extract_entity(df: DataFrame, mapping: dict, require=None) -> DataFrame:
 
 
 def best_row(df: DataFrame, keys, order_by, payload) -> DataFrame:
-    """One whole row per key: the first by ``order_by``, ties broken by the payload values.
+    """One whole row per key: the first by ``order_by``, ties by the smallest payload values, NULLs last.
 
     ``order_by`` is a list of ``(column, nulls_last)`` sorted ascending; pass a
     negated number (for example ``-F.unix_micros(ts)``) for descending order.
@@ -47,7 +47,9 @@ def best_row(df: DataFrame, keys, order_by, payload) -> DataFrame:
         sort_fields.append((c.isNull() if nulls_last else c.isNotNull()).alias(f"_o{i}n"))
         sort_fields.append(c.alias(f"_o{i}"))
     payload = list(payload)
-    packed = F.struct(*sort_fields, *[F.col(p).alias(p) for p in payload])
+    for p in payload:
+        sort_fields += [F.col(p).isNull().alias(f"_missing_{p}"), F.col(p).alias(p)]
+    packed = F.struct(*sort_fields)
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[p].alias(p) for p in payload])
 

@@ -15,6 +15,7 @@ from podium.operators.dimensional import keep_known
 from podium.operators.quarantine import accept
 from podium.plans import analysis as A
 from podium.plans import checks as C
+from podium.plans import country_versions as V
 from podium.plans import monitoring as MON
 from podium.plans import reports as R
 from podium.plans import silver as S
@@ -358,6 +359,15 @@ def country_history_snapshot(spark, data_dir, target=None):
     return _stored(history, "country_history_snapshot", target)
 
 
+def medal_country_as_of(spark, data_dir):
+    accepted = accept(read_feed(spark, data_dir))
+    return V.medal_country_as_of(accepted, country_history_snapshot(spark, data_dir))
+
+
+def country_code_overlaps(spark, data_dir):
+    return V.country_code_overlaps(country_history_snapshot(spark, data_dir))
+
+
 def athletes_with_region(spark, data_dir):
     """Athletes born in a region of the region dimension: those that region reports can place."""
     model = _model(spark, data_dir)

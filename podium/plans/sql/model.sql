@@ -39,7 +39,7 @@ silver_disciplina AS (
     SELECT wikidata_id_disciplina, nombre, wikidata_id_deporte FROM (
         SELECT *, row_number() OVER (
             PARTITION BY wikidata_id_disciplina
-            ORDER BY nombre ASC NULLS LAST, wikidata_id_deporte ASC NULLS FIRST) AS rn
+            ORDER BY nombre ASC NULLS LAST, wikidata_id_deporte ASC NULLS LAST) AS rn
         FROM disciplina_rows)
     WHERE rn = 1
     UNION ALL
@@ -92,9 +92,9 @@ silver_lugar AS (
     SELECT wikidata_id_lugar, nombre, wikidata_id_ubicado_en, nombre_ubicado_en, latitud, longitud, id_nuts3 FROM (
         SELECT *, row_number() OVER (
             PARTITION BY wikidata_id_lugar
-            ORDER BY latitud ASC NULLS LAST, nombre ASC NULLS FIRST, wikidata_id_ubicado_en ASC NULLS FIRST,
-                     nombre_ubicado_en ASC NULLS FIRST, latitud ASC NULLS FIRST, longitud ASC NULLS FIRST,
-                     id_nuts3 ASC NULLS FIRST) AS rn
+            ORDER BY latitud ASC NULLS LAST, nombre ASC NULLS LAST, wikidata_id_ubicado_en ASC NULLS LAST,
+                     nombre_ubicado_en ASC NULLS LAST, latitud ASC NULLS LAST, longitud ASC NULLS LAST,
+                     id_nuts3 ASC NULLS LAST) AS rn
         FROM lugar_rows)
     WHERE rn = 1
 ),
@@ -113,8 +113,8 @@ silver_atleta AS (
     SELECT wikidata_id_atleta, nombre, enlace, fecha_nacimiento, sexo, wikidata_id_lugar FROM (
         SELECT *, row_number() OVER (
             PARTITION BY wikidata_id_atleta
-            ORDER BY fecha_nacimiento ASC NULLS LAST, nombre ASC NULLS FIRST, enlace ASC NULLS FIRST,
-                     fecha_nacimiento ASC NULLS FIRST, sexo ASC NULLS FIRST, wikidata_id_lugar ASC NULLS FIRST) AS rn
+            ORDER BY fecha_nacimiento ASC NULLS LAST, nombre ASC NULLS LAST, enlace ASC NULLS LAST,
+                     fecha_nacimiento ASC NULLS LAST, sexo ASC NULLS LAST, wikidata_id_lugar ASC NULLS LAST) AS rn
         FROM atleta_rows)
     WHERE rn = 1
 ),

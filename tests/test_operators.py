@@ -95,6 +95,15 @@ def test_best_row_prefers_non_null_then_smallest(spark):
     assert got == {"a": (2, "z"), "b": (None, "q"), None: (0, "m")}
 
 
+def test_best_row_takes_known_values_of_tied_rows(spark):
+    df = spark.createDataFrame(
+        [("a", 1, None, "x"), ("a", 1, "female", "z"), ("a", 1, "female", "y"), ("b", None, None, "q"), ("b", None, None, None)],
+        "k string, v int, p string, q string",
+    )
+    got = {r.k: (r.p, r.q) for r in best_row(df, "k", [(F.col("v"), True)], ["p", "q"]).collect()}
+    assert got == {"a": ("female", "y"), "b": (None, "q")}
+
+
 def test_calendar_covers_whole_years(spark):
     df = spark.createDataFrame([("2001-03-04",), ("2003-07-01",), (None,)], "d string").select(F.to_date("d").alias("d"))
     cal = calendar(df, "d")
