@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from podium.operators.dimensional import keep_known
 from podium.operators.quarantine import accept
 from podium.plans import analysis as A
+from podium.plans import athletes as ATH
 from podium.plans import checks as C
 from podium.plans import country_versions as V
 from podium.plans import monitoring as MON
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.cleanse import clean
 from podium.operators.semantic import bounds, calendar, distinct_count_with_nulls, fact_measures, join_calendar, summarize
+from podium.operators.sessions import sessions
 from podium.plans.model import TABLE_KEYS, MedalModel
 from podium.schema import FEED_COLUMNS, STAGING_COLUMNS
 from podium.session import new_work_dir
@@ -492,3 +494,32 @@ def male_medals(spark, data_dir):
 
 def gold_share(spark, data_dir):
     return _measure(spark, data_dir, "cuota_oro")
+
+
+# ---------------------------------------------------------------- athletes and report users
+
+
+def top_athletes_by_country(spark, data_dir):
+    return ATH.top_athletes_by_country(accept(read_feed(spark, data_dir)), silver_atleta(spark, data_dir))
+
+
+def medalists_by_period(spark, data_dir, target=None):
+    folder = target or new_work_dir(spark, "daily-medalists")
+    feed = read_feed(spark, data_dir)
+    ATH.store_daily_medalists(feed, accept(feed), folder)
+    return ATH.medalists_by_period(spark, folder)
+
+
+def same_athlete_candidates(spark, data_dir):
+    return ATH.same_athlete_candidates(_stored(silver_atleta(spark, data_dir), "silver_atleta", None))
+
+
+def report_visits(spark, data_dir, gap_hours=24):
+    """Visits of report users: saved selections that follow each other within ``gap_hours``."""
+    visits = sessions(
+        read_input(spark, data_dir, "report_selections"), "session_key", "made_at", gap_hours * 3600, {"pages": "page"}
+    )
+    return visits.select(
+        "session_key", F.col("first").alias("inicio"), F.col("last").alias("fin"), F.col("events").alias("selecciones"),
+        F.size("pages").cast("bigint").alias("paginas"),
+    )
