@@ -13,6 +13,7 @@ from podium.operators.ranking import competition_rank
 from podium.operators.semantic import safe_ratio
 from podium.operators.spatial import nearest_within
 from podium.operators.dimensional import best_row
+from podium.session import ensure_checkpoint_dir
 from podium.schema import UNKNOWN_KEY
 
 
@@ -36,6 +37,8 @@ def team_medal_table(bronze: DataFrame) -> DataFrame:
 # Report fields a saved selection may filter on, read from the fact row.
 FACT_SELECTION_FIELDS = ["nombre_disciplina", "nombre_deporte", "tipo_medalla"]
 COUNTRY_NAME_FIELD = "nombre_pais"
+# Columns of the fact that the cross-filtered report reads.
+CROSS_FILTER_COLUMNS = [*FACT_SELECTION_FIELDS, "id_atleta", "id_pais", "sexo"]
 
 
 def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: DataFrame) -> DataFrame:
@@ -45,14 +48,12 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
     case. For fact fields each row has one value, so the kept rows of a selection
     are the disjoint union of the rows of its distinct lower-cased values; for the
     country name, they are the rows of every country id having a matching name.
-    A unit is such a lower-cased value or country id. The fact is summarised once
-    per (field, unit, athlete), and selections are reduced to their distinct,
-    sorted unit sets before anything meets the fact: however many sessions choose
-    a hot value (a medal type holding a third of the rows), its athletes are
-    expanded once per distinct set, not once per selection. Each set joins the
-    per-athlete summary of its units and is reduced per athlete, so an athlete or
-    row reached through two chosen values still counts once. The fact is never
-    paired with selections row by row.
+    A unit is such a lower-cased value or country id. Units of a selection share no
+    rows, so medals add up; only an athlete may have medals in several units. The
+    athletes are therefore numbered, and each unit keeps a bitmap of them: a
+    selection's athletes are the bits in the union of its units' bitmaps. Selections are reduced
+    to their distinct, sorted unit sets first. So selections meet units and
+    bitmaps of 32,768 athletes each, never single athletes or rows.
     """
     flags = [
         F.count(F.lit(1)).alias("_n"),
@@ -70,7 +71,13 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
             )
         ),
     ).where(F.col("_unit").isNotNull())
-    summary = unit_rows.groupBy("_field", "_unit", "id_atleta").agg(*flags)
+    numbers = fact.select("id_atleta").distinct().withColumn("_number", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(fact.sparkSession)
+    numbers = numbers.checkpoint()  # an athlete keeps its number if a task is run again
+    summary = unit_rows.groupBy("_field", "_unit").agg(*flags)
+    bitmaps = unit_rows.select("_field", "_unit", "id_atleta").distinct().join(numbers, "id_atleta").groupBy(
+        "_field", "_unit", F.bitmap_bucket_number("_number").alias("_bucket")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_number")).alias("_bits"))
     chosen = selections.select(
         "selection_id", F.col("field").alias("_field"), F.explode("chosen").alias("_value")
     ).select("selection_id", "_field", F.lower("_value").alias("_lv"))
@@ -88,12 +95,12 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
     sets = sel_sets.select("_field", "_set").distinct()
 
     set_units = sets.select("_field", "_set", F.explode("_set").alias("_unit"))
-    set_measures = (
-        set_units.join(summary, ["_field", "_unit"], "inner")
-        .groupBy("_field", "_set", "id_atleta")
-        .agg(*[F.sum(c).alias(c) for c in sums])
-        .groupBy("_field", "_set")
-        .agg(*[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("_athletes"))
+    medals = set_units.join(summary, ["_field", "_unit"]).groupBy("_field", "_set").agg(*[F.sum(c).alias(c) for c in sums])
+    together = set_units.join(bitmaps, ["_field", "_unit"]).groupBy("_field", "_set", "_bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("_bits")).alias("_athletes")
+    )
+    set_measures = medals.join(
+        together.groupBy("_field", "_set").agg(F.sum("_athletes").alias("_athletes")), ["_field", "_set"]
     )
     filtered = sel_sets.join(set_measures, ["_field", "_set"], "inner").select(
         "selection_id",
@@ -103,18 +110,13 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
         F.col("_fem").alias("femeninas"),
         F.col("_male").alias("masculinas"),
     )
-    per_athlete_all = fact.groupBy("id_atleta").agg(*flags)
-    overall = {
-        "_all_n": F.sum("_n"),
-        "_all_atletas": F.count(F.lit(1)),
-        "_all_gold": F.sum("_gold"),
-        "_all_fem": F.sum("_fem"),
-        "_all_male": F.sum("_male"),
-    }
+    overall = {"_all_n": "_n", "_all_gold": "_gold", "_all_fem": "_fem", "_all_male": "_male"}
+    totals = fact.agg(*flags)
     keep_all = F.col("chosen").isNull() | (F.size("chosen") == 0)
     base = selections.select("selection_id", keep_all.alias("_all"))
     out = base.join(filtered, "selection_id", "left").select(
-        "*", *[per_athlete_all.select(agg).scalar().alias(name) for name, agg in overall.items()]
+        "*", *[totals.select(column).scalar().alias(name) for name, column in overall.items()],
+        numbers.agg(F.count("*")).scalar().alias("_all_atletas"),
     )
 
     def pick(all_col, sel_col):

@@ -26,6 +26,7 @@ from podium.plans.builds import (
     daily_stage_load,
     full_build,
     incremental_medal_upsert,
+    write_tables,
 )
 from podium.plans.publishing import publish_reports
 from podium.plans.stage_loads import reprocess_quarantine, verified_stage_load
@@ -34,13 +35,13 @@ from pyspark.sql import functions as F
 from podium.functions.cleanse import clean
 from podium.operators.semantic import bounds, calendar, distinct_count_with_nulls, fact_measures, join_calendar, summarize
 from podium.operators.sessions import sessions
-from podium.plans.model import TABLE_KEYS, MedalModel
+from podium.plans.model import BUILT_TABLES, TABLE_KEYS, MedalModel
 from podium.schema import FEED_COLUMNS, STAGING_COLUMNS
 from podium.session import new_work_dir
 from podium.sources.io import read_feed, read_input, write_table
 
 __all__ = [
-    "bi_refresh", "check_suite", "daily_stage_load", "full_build", "incremental_medal_upsert", "publish_reports",
+    "BUILT_TABLES", "bi_refresh", "check_suite", "daily_stage_load", "full_build", "incremental_medal_upsert", "publish_reports",
     "reprocess_quarantine", "verified_stage_load",
 ]
 
@@ -132,18 +133,23 @@ def dim_nuts(spark, data_dir):
     return _model(spark, data_dir).dim_nuts
 
 
+def _star(spark, data_dir):
+    """A model whose small dimensions are stored, so that Spark knows their sizes before it joins the medals to them."""
+    model, root = _model(spark, data_dir), new_work_dir(spark, "dimensions")
+    small = write_tables({name: model.table(name) for name in ("dim_pais", "dim_evento", "dim_nuts")}, root)
+    return MedalModel.from_tables({"medal_feed": model.feed, **small})
+
+
 def fact_medalla(spark, data_dir):
-    return _model(spark, data_dir).fact_medalla
+    return _star(spark, data_dir).fact_medalla
 
 
 def fact_medalla_wide(spark, data_dir):
-    return _model(spark, data_dir).fact_medalla_wide
+    return _star(spark, data_dir).fact_medalla_wide
 
 
-def layer_row_counts(spark, data_dir):
-    m = _model(spark, data_dir)
-    tables = {"medal_feed": m.feed, **m.tables()}
-    return C.layer_row_counts(tables, TABLE_KEYS)
+def layer_row_counts(spark, data_dir, built=None):
+    return C.layer_row_counts(_check_tables(spark, data_dir, built), TABLE_KEYS)
 
 
 # ---------------------------------------------------------------- checks
@@ -153,8 +159,10 @@ def _rules(spark, data_dir):
     return read_input(spark, data_dir, "check_rules")
 
 
-def _check_tables(m: MedalModel) -> dict:
-    return {"medal_feed": m.feed, **m.tables()}
+def _check_tables(spark, data_dir, built):
+    """The feed and all built tables: those that a build stored under ``built``, or else derived from the feed."""
+    model = MedalModel.from_storage(spark, built) if built else _model(spark, data_dir)
+    return {"medal_feed": read_feed(spark, data_dir), **model.tables()}
 
 
 def check_source_rules(spark, data_dir):
@@ -166,20 +174,20 @@ def check_summary_by_layer(spark, data_dir):
     return C.check_summary_by_layer(check_suite(spark, data_dir))
 
 
-def check_key_not_null(spark, data_dir):
-    return C.check_key_not_null(_check_tables(_model(spark, data_dir)), _rules(spark, data_dir))
+def check_key_not_null(spark, data_dir, built=None):
+    return C.check_key_not_null(_check_tables(spark, data_dir, built), _rules(spark, data_dir))
 
 
-def check_key_unique(spark, data_dir):
-    return C.check_key_unique(_check_tables(_model(spark, data_dir)), _rules(spark, data_dir))
+def check_key_unique(spark, data_dir, built=None):
+    return C.check_key_unique(_check_tables(spark, data_dir, built), _rules(spark, data_dir))
 
 
-def check_accepted_values(spark, data_dir):
-    return C.check_accepted_values(_check_tables(_model(spark, data_dir)), _rules(spark, data_dir))
+def check_accepted_values(spark, data_dir, built=None):
+    return C.check_accepted_values(_check_tables(spark, data_dir, built), _rules(spark, data_dir))
 
 
-def check_relationships(spark, data_dir):
-    return C.check_relationships(_check_tables(_model(spark, data_dir)), _rules(spark, data_dir))
+def check_relationships(spark, data_dir, built=None):
+    return C.check_relationships(_check_tables(spark, data_dir, built), _rules(spark, data_dir))
 
 
 def check_athlete_event_unique(spark, data_dir):
@@ -270,7 +278,8 @@ def known_country_ranking(spark, data_dir):
 
 def cross_filtered_report(spark, data_dir):
     m = _model(spark, data_dir)
-    return A.cross_filtered_report(m.fact_core, m.dim_pais, read_input(spark, data_dir, "report_selections"))
+    fact = _stored(m.fact_core.select(*A.CROSS_FILTER_COLUMNS), "medals", None)
+    return A.cross_filtered_report(fact, m.dim_pais, read_input(spark, data_dir, "report_selections"))
 
 
 def birth_calendar(spark, data_dir):

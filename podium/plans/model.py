@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.plans import bronze as B
 from podium.plans import gold as G
 from podium.plans import silver as S
-from podium.sources.io import read_feed
+from podium.sources.io import read_feed, read_table
 
 SILVER_TABLES = [
     "silver_pais", "silver_delegacion", "silver_deporte", "silver_disciplina", "silver_evento",
@@ -64,6 +64,11 @@ class MedalModel:
             model.__dict__[name] = df
         return model
 
+    @classmethod
+    def from_storage(cls, spark: SparkSession, root: str) -> "MedalModel":
+        """The tables that a build wrote under ``root``; nothing is derived from the feed again."""
+        return cls.from_tables({name: read_table(spark, root, name) for name in BUILT_TABLES})
+
     # bronze
     @cached_property
     def bronze_medalists_raw(self) -> DataFrame:

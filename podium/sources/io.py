@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,18 +79,32 @@ class MissingColumnsError(ValueError):
     """A CSV header lacks declared columns."""
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, those with equal header lines together. Only file names and headers reach the driver."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line")
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [[unquote(file) for file in group.files] for group in groups.collect()]
+
+
 def read_raw_csv(spark: SparkSession, path: str, columns=FEED_COLUMNS) -> DataFrame:
     """Read header CSV with every declared column as text, binding columns by header name.
 
-    ``'NA'`` stays text, NULL stays NULL and ``''`` stays ``''``. The header of the
-    files is read first; if it lacks a declared column the read fails. Every file's
-    header is then checked against it (``enforceSchema=false``), so a file whose
-    header differs is rejected instead of being read by position.
+    ``'NA'`` stays text, NULL stays NULL and ``''`` stays ``''``. Files may have their
+    columns in different orders, and further columns: each header layout is read by
+    itself. If a file lacks a declared column the read fails.
     """
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
-    missing = [c for c in columns if c not in header]
-    if missing:
-        raise MissingColumnsError(f"CSV header lacks declared columns: {missing}")
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "false").csv(path)
-    return df.select(*[F.col(c) for c in columns])
+    layouts = []
+    for files in _files_by_header(spark, path):
+        header = spark.read.options(**CSV_READ_OPTIONS).csv(files[0]).columns
+        missing = [c for c in columns if c not in header]
+        if missing:
+            raise MissingColumnsError(f"CSV header of {files[0]} lacks declared columns: {missing}")
+        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+        rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "false").csv(files)
+        layouts.append(rows.select(*[F.col(c) for c in columns]))
+    if not layouts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
+    return reduce(DataFrame.unionByName, layouts)

@@ -64,6 +64,21 @@ def test_incremental_upsert_day_by_day_equals_one_pass_and_rerun_is_noop(spark,
     assert stepwise.count() == stepwise.select("id_medalla").distinct().count()
 
 
+def test_checks_and_reports_over_stored_tables(spark, small):
+    built = tempfile.mkdtemp(prefix="built-")
+    B.check_suite(spark, small, target=built)
+    checks = ("check_key_not_null", "check_key_unique", "check_accepted_values", "check_relationships", "layer_row_counts")
+    for check in (getattr(jobs, name) for name in checks):
+        stored = check(spark, small, built=built)
+        assert sorted(map(repr, rows_of(stored))) == sorted(map(repr, rows_of(check(spark, small))))
+        scanned = {os.path.dirname(f).rsplit("/", 1)[-1] for f in stored.inputFiles()}
+        assert scanned <= {*jobs.BUILT_TABLES, os.path.basename(small.rstrip("/"))}
+    model = MedalModel.from_storage(spark, built)
+    assert rows_of(model.fact_medalla.groupBy("id_pais").count().orderBy("id_pais")) == rows_of(
+        jobs.fact_medalla(spark, small).groupBy("id_pais").count().orderBy("id_pais")
+    )
+
+
 def test_csv_round_trip_keeps_every_value(spark):
     # Made-up values exercising quotes, separators, line breaks, spaces, case and Unicode.
     tricky = ['a,"b"', "line\nbreak", "  padded  ", "", None, "NA", "é", "tab\tx", "\\"]
@@ -75,6 +90,19 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert sorted(rows_of(back), key=repr) == sorted(rows_of(feed), key=repr)
 
 
+def test_csv_files_with_other_column_orders_are_read_by_name(spark):
+    path = tempfile.mkdtemp(prefix="csv layouts-") + "/feed"
+    feeds = [make_feed(spark, [row(medalist_name=f"athlete {i}", medal=f"m{i}")]).select(*FEED_COLUMNS) for i in range(3)]
+    write_csv_text(feeds[0], f"{path}/a")
+    write_csv_text(feeds[1].select(*reversed(FEED_COLUMNS)), f"{path}/b")
+    write_csv_text(feeds[2].select("medal", F.lit("more").alias("further"), *[c for c in FEED_COLUMNS if c != "medal"]), f"{path}/c")
+    back = read_raw_csv(spark, f"{path}/*")
+    assert sorted(rows_of(back), key=repr) == sorted((r for f in feeds for r in rows_of(f)), key=repr)
+    write_csv_text(feeds[0].drop("medal"), f"{path}/d")
+    with pytest.raises(MissingColumnsError):
+        read_raw_csv(spark, f"{path}/*")
+
+
 def test_csv_missing_column_is_rejected(spark):
     feed = make_feed(spark, [row()]).select(*FEED_COLUMNS).drop("medal")
     path = tempfile.mkdtemp(prefix="csv-") + "/feed"
