@@ -23,7 +23,7 @@ def test_quarantine_reasons_and_partition_law(spark):
         row(medal="Gold"),
         row(medal="NA"),
         row(medalist_name=None, medal="platinum"),
-        row(medalist_name="NA"),
+        row(medalist_name="NA", medalist_wikidata_id="Q999"),
         row(medal=" gold"),
         row(),
     ]
@@ -40,8 +40,8 @@ def test_quarantine_reasons_and_partition_law(spark):
     assert m.bronze_medalists_raw.count() + m.bronze_medalists_rejected.count() == len(rows)
     stamps = m.bronze_medalists_raw.select("_loaded_at").distinct().collect()
     assert len(stamps) == 1
-    names = [r[0] for r in m.silver_atleta.select("nombre").collect()]
-    assert names == [None] or None in names
+    names = {r[0]: r[1] for r in m.silver_atleta.select("wikidata_id_atleta", "nombre").collect()}
+    assert names.pop("Q999") is None and list(names.values()) == ["Ana Test"]
 
 
 def test_safe_casts(spark):
