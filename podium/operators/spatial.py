@@ -1,4 +1,4 @@
-"""Nearest neighbour within a radius on the sphere, as a grid-bucketed equi-join."""
+"""Nearest neighbour within a radius on the sphere, as a grid-bucketed equi-join, and an order that keeps near points together."""
 
 from __future__ import annotations
 
@@ -19,6 +19,21 @@ def great_circle_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM)
     return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
+def curve_position(lat: Column, lon: Column) -> Column:
+    """Where a point lies on a Z-order curve over the map: near points mostly have near positions.
+
+    Latitude and longitude become 16-bit numbers, whose bits are interleaved.
+    """
+
+    def spread(share: Column) -> Column:
+        bits = F.floor(share * 65535).cast("long")
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return F.shiftleft(spread((lat + 90) / 180), 1).bitwiseOR(spread((lon + 180) / 360))
+
+
 def _cells(lat: Column, lon: Column, size: float):
     """Integer cell coordinates of the point's unit vector in a cubic grid of edge ``size``."""
     phi, lam = F.radians(lat), F.radians(lon)

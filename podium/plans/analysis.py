@@ -352,3 +352,16 @@ def entity_conflicts(accepted: DataFrame) -> DataFrame:
         )
         .where(F.col("valores") > 1)
     )
+
+
+def event_podiums(accepted: DataFrame) -> DataFrame:
+    """The delegations that won gold, silver and bronze in every event, each once per medal; gaps are empty lists."""
+    delegation = clean("delegation_wikidata_id")
+    winners = {"oro": "gold", "plata": "silver", "bronce": "bronze"}
+    return accepted.withColumn("id_evento", clean("event_wikidata_id")).dropna(subset=["id_evento"]).groupBy("id_evento").agg(
+        F.min(clean("event_name")).alias("nombre_evento"),
+        *[
+            F.sort_array(F.collect_set(F.when(F.col("medal") == medal, delegation))).alias(name)
+            for name, medal in winners.items()
+        ],
+    )

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from podium.operators.dependencies import column_dependencies as find_dependencies
 from podium.operators.dimensional import keep_known
 from podium.operators.quarantine import accept
 from podium.plans import analysis as A
 from podium.plans import athletes as ATH
 from podium.plans import checks as C
 from podium.plans import country_versions as V
+from podium.plans import map_sections as MAP
 from podium.plans import monitoring as MON
 from podium.plans import reports as R
 from podium.plans import silver as S
@@ -532,3 +534,27 @@ def report_visits(spark, data_dir, gap_hours=24):
         "session_key", F.col("first").alias("inicio"), F.col("last").alias("fin"), F.col("events").alias("selecciones"),
         F.size("pages").cast("bigint").alias("paginas"),
     )
+
+
+# ---------------------------------------------------------------- events, staging files, map, columns
+
+
+def event_podiums(spark, data_dir):
+    return A.event_podiums(accept(read_feed(spark, data_dir)))
+
+
+def file_withdrawal_impact(spark, data_dir):
+    return MON.file_withdrawal_impact(read_feed(spark, data_dir))
+
+
+def map_section_medals(spark, data_dir, target=None):
+    """Store the medals for the map under ``target`` and count them per section."""
+    folder = target or new_work_dir(spark, "map")
+    MAP.store_map_medals(_star(spark, data_dir).fact_core, folder)
+    return MAP.map_section_medals(spark, folder)
+
+
+def column_dependencies(spark, data_dir):
+    """Which feed columns determine which others, to decide how the wide feed splits into entity tables."""
+    found = find_dependencies(read_feed(spark, data_dir), {c: clean(c) for c in FEED_COLUMNS})
+    return found.toDF("columna_1", "columna_2", "dependiente", "filas")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.functions.cleanse import clean
 from podium.functions.dates import utc_date
-from podium.operators.quarantine import accepted_condition, rejection_reason
+from podium.operators.quarantine import accept, accepted_condition, rejection_reason
 from podium.schema import FEED_COLUMNS, MISSING
 
 
@@ -123,3 +124,24 @@ def delivery_delay_profile(feed: DataFrame) -> DataFrame:
         F.col("filas").cast("bigint").alias("filas"),
         (F.col("filas") / day_rows).alias("cuota"),
     )
+
+
+def file_withdrawal_impact(feed: DataFrame) -> DataFrame:
+    """Per staging file: its rows, its medals, and the medals that no other file delivers.
+
+    A medal is an athlete in an event. Each of the three counts combines where it is read,
+    so a file or medal with very many rows is never gathered in one task.
+    """
+    rows = feed.groupBy("source_file").agg(
+        F.count("*").alias("filas"), F.count_if(accepted_condition()).alias("aceptadas")
+    )
+    medal = ["_athlete", "_event"]
+    delivered = accept(feed).select(
+        "source_file", clean("medalist_wikidata_id").alias("_athlete"), clean("event_wikidata_id").alias("_event")
+    ).dropna(subset=medal).distinct()
+    held = delivered.groupBy("source_file").agg(F.count("*").alias("medallas"))
+    files = delivered.groupBy(*medal).agg(F.count("*").alias("_files"), F.min("source_file").alias("source_file"))
+    only = files.where(F.col("_files") == 1).groupBy("source_file").agg(F.count("*").alias("medallas_unicas"))
+    counts = rows.unionByName(held, allowMissingColumns=True).unionByName(only, allowMissingColumns=True)
+    figures = ["filas", "aceptadas", "medallas", "medallas_unicas"]
+    return counts.groupBy("source_file").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures])
