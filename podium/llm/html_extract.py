@@ -43,6 +43,7 @@ DEPTH = 60  # elements below this level count as part of the one at it
 PARTS = 64  # of a site's pages, which may be in different tasks
 PAGES = 3  # pages that must agree before a text counts as part of the template
 SHARE = 0.5  # of the site's pages that must have it, too
+RARE = 16  # slots that fewer than one page in so many has are dropped from a large template
 
 
 @dataclass
@@ -142,6 +143,24 @@ class Page(HTMLParser):
         """The same for all pages with the same slots."""
         return "\n".join(f"{parent} {slot.mark}" for parent, slot in zip(self.parents, self.slots))
 
+    def story(self) -> str:
+        """The same for pages that tell the same story, whatever stands around it.
+
+        They have the same title or main heading and the same longest text. Pages without
+        a title are alike only if all their text outside of named menus, adverts and the
+        like is the same.
+        """
+        apart, headings, texts = [False], [], []
+        for slot, parent in zip(self.slots[1:], self.parents[1:]):
+            tag, _, names = slot.mark.partition(" ")
+            if slot.chars and (tag == "h1" and not apart[parent] or tag == "title" and self.slots[parent].mark.startswith("head")):
+                headings.append(slot.digest)
+            named = bool(NAMED_APART.search(names)) and tag not in ("html", "body", "main")
+            apart.append(apart[parent] or tag in APART or named)
+            if slot.chars and not apart[-1]:
+                texts.append((slot.chars, slot.digest))
+        return json.dumps([headings, max(texts, default=None)] if headings else texts)
+
     def fill(self) -> list[int]:
         """What the slots hold; with the shape, the same for all copies of a page."""
         return [n for slot in self.slots for n in (slot.digest, slot.chars, slot.link_chars, slot.elements)]
@@ -194,6 +213,33 @@ def merge(template: Slot, other: Slot) -> Slot:
     return Slot(template.mark, template.pages + other.pages, same, chars, link_chars, elements, below)
 
 
+def trim(template: Slot) -> Slot:
+    """The template without slots that only few of its pages have, such as those with an id of their own.
+
+    These can't hold text that a large share of the site repeats, and would make the template grow with every page.
+    """
+    def keep(slot: Slot) -> None:
+        slot.below = [s for s in slot.below if RARE * s.pages >= template.pages]
+        for s in slot.below:
+            keep(s)
+
+    keep(template)
+    return template
+
+
+class Templates(dict[str, Slot]):
+    """Templates by site. Each is trimmed whenever it has gained some pages, so its size stays bounded."""
+
+    def __init__(self) -> None:
+        self.trimmed: dict[str, int] = {}
+
+    def learn(self, site: str, page: Slot) -> None:
+        self[site] = merge(self[site], page) if site in self else page
+        if self[site].pages >= self.trimmed.get(site, 0) + 2 * RARE:
+            self[site] = trim(self[site])
+            self.trimmed[site] = self[site].pages
+
+
 @dataclass(eq=False)
 class Region:
     """The part of a page in one kind of article element or form, without those in it; or what is in none."""
@@ -268,22 +314,23 @@ def _article_numbers(shape: str, packed: str) -> frozenset[int]:
 def templates(pages: DataFrame) -> DataFrame:
     """The template of each ``site`` (``template``), merged from all its different pages in ``html``.
 
-    Copies of a page count once. Each task merges the pages it gets, so a site has
+    Pages that tell the same story count once. Each task merges the pages it gets, so a site has
     a row per task at most when the templates themselves are merged, one by one.
     """
     schema = StructType([StructField("site", StringType()), StructField("template", StringType())])
     filled = StructType([
-        StructField("site", StringType()), StructField("shape", StringType()), StructField("fill", ArrayType(LongType())),
+        StructField("site", StringType()), StructField("story", StringType()),
+        StructField("shape", StringType()), StructField("fill", ArrayType(LongType())),
     ])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for site, html in zip(batch.column(0), batch.column(1)):
                 page = Page(html.as_py() or "")
-                yield {"site": site.as_py(), "shape": page.shape(), "fill": page.fill()}
+                yield {"site": site.as_py(), "story": page.story(), "shape": page.shape(), "fill": page.fill()}
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        sites: dict[str, Slot] = {}
+        sites = Templates()
         for batch in batches:
             seen: dict[tuple[str, str], list[Slot]] = {}
             for site, shape, fill in zip(*(column.to_pylist() for column in batch.columns)):
@@ -296,20 +343,21 @@ def templates(pages: DataFrame) -> DataFrame:
                     for slot, values in zip(seen[site, shape], held):
                         slot.digest, slot.chars, slot.link_chars, slot.elements = values
             for (site, _), slots in seen.items():
-                sites[site] = merge(sites[site], slots[0]) if site in sites else slots[0]
+                sites.learn(site, slots[0])
         for site, slot in sites.items():
             yield {"site": site, "template": json.dumps(slot.pack())}
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for site, group in groupby(rows, itemgetter("site")):
-            whole = None
+            whole = Templates()
             for row in group:
-                slot = Slot.unpack(json.loads(row["template"]))
-                whole = merge(whole, slot) if whole else slot
-            yield {"site": site, "template": json.dumps(whole.pack())}
+                whole.learn(site, Slot.unpack(json.loads(row["template"])))
+            yield {"site": site, "template": json.dumps(whole[site].pack())}
 
-    different = pages.select("site", "html").mapInArrow(lambda batches: row_batches(read(batches), filled), filled).distinct()
+    read_pages = pages.select("site", "html").mapInArrow(lambda batches: row_batches(read(batches), filled), filled)
+    different = read_pages.groupBy("site", "story").agg(F.min(F.struct("shape", "fill")).alias("page"))
+    different = different.select("site", "page.shape", "page.fill")
     learnt = different.mapInArrow(lambda batches: row_batches(learn(batches), schema), schema)
     ordered = learnt.repartition("site").sortWithinPartitions("site", "template")
     return ordered.mapInArrow(lambda batches: row_batches(join(batches), schema), schema)
@@ -320,7 +368,9 @@ def extract_text(df: DataFrame, url: str = "url", html: str = "html", output: st
 
     Blocks come in page order with one space between, white space inside a block
     is one space. Pages of one host share a template; pages without a host are
-    one site. A column of ``df`` named as ``output`` is replaced.
+    one site. A column of ``df`` named as ``output`` is replaced. On sites with fewer than
+    three different pages, repeated text can't be told from a story and stays, unless
+    its element is named as a menu, an advert and the like.
     """
     site = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     learnt = templates(df.select(site.alias("site"), F.col(html).alias("html")))

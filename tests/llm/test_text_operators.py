@@ -307,6 +307,26 @@ def test_repeated_text_in_articles(spark):
     assert site_texts(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Story {i}" for i in range(4)]
 
 
+def test_one_story_on_several_pages(spark):
+    """Pages made up for the test: a site repeats one story between different adverts."""
+    told = "The story is told at length, with all that happened."
+    page = f"<head><title>Told</title></head><h1>Told</h1><div class=ad>Buy {{0}}</div><div class=text><p>{told}</p></div>"
+    assert site_texts(spark, [page.format(i) for i in range(5)]) == [f"Told {told}"] * 5
+    unnamed = page.replace(" class=ad", "")
+    assert site_texts(spark, [unnamed.format(i) for i in range(5)]) == [f"Told Buy {i} {told}" for i in range(5)]
+
+
+def test_templates_stay_small(spark):
+    """Pages made up for the test: every element has an id of its own, but for a repeated one."""
+    name = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:04}")
+    page = "<body><div class=top>Our site</div>" + "<div id=x{1}{0}><p>Part {0}</p></div>" * 3
+    rows = [("site", page.format(name(i), "k")) for i in range(600)]
+    learnt = html_extract.templates(spark.createDataFrame(rows, "site string, html string")).collect()
+    assert len(learnt) == 1 and learnt[0].template.count("[") < 50 * html_extract.RARE
+    texts = site_texts(spark, [html for _, html in rows])
+    assert texts == [" ".join([f"Part {name(i)}"] * 3) for i in range(600)]
+
+
 def test_forms_around_the_text(spark):
     """Pages made up for the test: a form holds the whole page, or only questions."""
     asked = "<p><label>Your name {0}</label><input><select><option>{0}</select><button>Send {0}</button></p>"
