@@ -65,8 +65,10 @@ def cut_windows(turns: Iterable[dict], budget: int, history: int) -> Iterator[tu
     """Cut turns into windows of at most ``budget`` tokens: the repeated turns of each, and its new ones.
 
     A window repeats the system turn and as many of the last turns as ``history``
-    tokens hold. A new turn that leaves no room for history goes without it, and
-    one that is over the budget by itself gets a window of its own. Carried turns
+    tokens hold. A system turn of more than half the budget is not repeated: it would
+    fill most of every window. A new turn that leaves no room for the system turn or for
+    history goes without it, and one that is over the budget by itself gets a window of
+    its own, so no other window is over the budget. Carried turns
     are never new. Only the turns of one window and its history are held at a time.
     """
     system: dict | None = None
@@ -80,7 +82,8 @@ def cut_windows(turns: Iterable[dict], budget: int, history: int) -> Iterator[tu
                 yield context, new
                 new = []
             if not new:
-                context = [system] if system else []
+                repeated = system and system["tokens"] <= min(budget / 2, budget - turn["tokens"])
+                context = [system] if repeated else []
                 if sum(t["tokens"] for t in context) + recent_tokens + turn["tokens"] <= budget:
                     context += [t for t in recent if t is not system]
                 used = sum(t["tokens"] for t in context)
@@ -115,7 +118,9 @@ def format_chats(
     assistant turn is a target once, where it is new.
 
     Rows with the same turn number are all kept, in the order of their role and
-    text; a null turn number comes first, a null role or text is empty, and rows
+    text; a system turn of more than half the ``budget`` stands only where it is new, so
+    windows hold at most five times the tokens of their conversation with the default sizes;
+    a null turn number comes first, a null role or text is empty, and rows
     without an id are one conversation. Long conversations are cut every 1,024
     turn numbers, so parts of one are packed side by side; the system turn and
     the last ``history_turns`` turn numbers go along.
@@ -132,7 +137,7 @@ def format_chats(
     system = rows.where("role = 'system' and stretch = 0").groupBy("id").agg(
         F.min(F.struct("turn", "role", "text")).alias("s")
     )
-    system = later.join(system, "id").select("id", "s.turn", "s.role", "s.text", "stretch", F.lit(0).alias("carried"))
+    system = later.join(system.withColumnRenamed("id", "_id"), F.expr("id <=> _id")).select("id", "s.turn", "s.role", "s.text", "stretch", F.lit(0).alias("carried"))
     rows = rows.withColumn("carried", F.lit(2)).unionByName(after).unionByName(system)
 
     def compute(batch: pa.RecordBatch) -> list[list[int]]:

@@ -244,6 +244,27 @@ def test_windows_are_cut_while_turns_arrive():
     assert numbers == [([], [0, 1, 2, 3, 4, 5]), ([0, 4, 5], [6, 7, 8]), ([0, 7, 8], [9, 10, 11])]
 
 
+def test_long_system_turns():
+    """No window is over its budget but for single turns, and repeated turns don't swell the output."""
+    for system, size, n in ((3000, 20, 1000), (1500, 900, 20), (1000, 1200, 20), (1000, 900, 20), (1024, 700, 50), (5, 3000, 3)):
+        turns = [{"turn": i, "role": "user" if i else "system", "tokens": size if i else system, "carried": 2} for i in range(n)]
+        windows = list(chat_format.cut_windows(turns, budget=2048, history=256))
+        assert [t["turn"] for _, new in windows for t in new] == list(range(n))
+        sizes = [sum(t["tokens"] for t in context + new) for context, new in windows]
+        assert all(s <= 2048 or len(context + new) == 1 for s, (context, new) in zip(sizes, windows))
+        assert sum(sizes) <= 5 * sum(t["tokens"] for t in turns)
+        repeated = {bool(context) and context[0]["turn"] == 0 for context, _ in windows[1:]}
+        assert repeated == {system <= 1024 and system + size <= 2048}
+
+
+def test_long_conversation_without_an_id_keeps_its_system_turn(spark):
+    """Made-up turns."""
+    turns = [(None, i, "user" if i else "system", f"turn {i}") for i in range(2500)]
+    windows = chat_format.format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    firsts = [chat_format.read_turns(w.formatted)[0] for w in windows.collect()]
+    assert len(firsts) > 3 and set(firsts) == {("system", "turn 0")}
+
+
 def test_page_text(spark):
     """Pages made up for the test: one site marks its article, another only repeats its template."""
     marked = (
