@@ -153,7 +153,7 @@ def test_grades_of_unseen_texts(spark):
 
 def test_token_counts_equal_best_split(spark, texts):
     pieces = ["▁", "a", "b", "ab", "▁a", "ba", "▁ab", "bab"]
-    counter = token_counts.UnigramCounter(pieces)
+    counter = token_counts.UnigramCounter(token_counts.scores_by_rank(pieces))
     score = {p: -math.log(r) - math.log(sum(1 / k for k in range(1, 9))) for r, p in enumerate(pieces, 1)}
 
     def best(word):
@@ -171,6 +171,26 @@ def test_token_counts_equal_best_split(spark, texts):
     assert [r.n_words for r in rows] == [len((r.text or "").split()) for r in rows]
 
 
+def test_piece_probabilities_come_from_all_words(spark):
+    """Counts of the pieces in the best split of every word, found by trying all splits."""
+    pieces = ["▁", "a", "b", "ab", "▁a", "ba", "▁ab", "bab"]
+    texts = ["ab aba  abab", "babab bbb\nab", None, "", "aab é ab"] * 3
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+
+    def splits(word):
+        yield from [[]] if not word else ([word[:n], *rest] for n in (1, 2, 3) if word[:n] in pieces for rest in splits(word[n:]))
+
+    scores = token_counts.scores_by_rank(pieces)
+    for rounds in (1, 2):
+        used = {p: 0.5 for p in pieces}
+        for word in " ".join(t or "" for t in texts).split():
+            for piece in max(splits("▁" + word), key=lambda s: sum(map(scores.get, s)), default=["▁"]):
+                used[piece] += 1
+        scores = {p: math.log(n / sum(used.values())) for p, n in used.items()}
+        assert token_counts.train(df, pieces, rounds=rounds) == pytest.approx(scores)
+    assert token_counts.train(df.limit(0), pieces) == pytest.approx(dict.fromkeys(pieces, -math.log(8)))
+
+
 def test_likelihood_equals_sum_over_paths():
     chain = hidden_markov.Chain(
         np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]]), np.array([[0.5, 0.1], [0.3, 0.3], [0.2, 0.6]])
