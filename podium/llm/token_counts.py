@@ -118,7 +118,9 @@ def _tally(df: DataFrame, name: str, count: Callable[[pa.RecordBatch], Counter[s
             found = count(batch)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names=[name, "n"])
 
-    return df.mapInArrow(tally, f"{name} string, n long").groupBy(name).agg(F.sum("n").alias("n"))
+    # A fixed number of parts: words are few bytes but much work, and would else be put together in few tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.mapInArrow(tally, f"{name} string, n long").repartition(parts, name).groupBy(name).agg(F.sum("n").alias("n"))
 
 
 def train(df: DataFrame, pieces: list[str], text: str = "text", rounds: int = 2) -> dict[str, float]:
