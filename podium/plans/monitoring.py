@@ -63,11 +63,11 @@ def _content(columns=FEED_COLUMNS):
 def duplicate_delivery_report(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
     """Per staged day: rows, distinct contents, repeats within the day, and re-deliveries of earlier content.
 
-    Content is the whole 46-column tuple (NULLs equal), compared exactly. Rows are
+    Content is the whole 46-column tuple (NULLs equal), compared by its 256-bit digest. Rows are
     first reduced to one per (content, day); the first day of each content is then
     a window over at most one row per staged day of that content.
     """
-    per_day = feed.groupBy(_content(columns).alias("_content"), "stage_day").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = feed.groupBy(F.unhex(F.sha2(F.to_json(_content(columns)), 256)).alias("_content"), "stage_day").agg(F.count(F.lit(1)).alias("_n"))
     first_day = F.min("stage_day").over(Window.partitionBy("_content"))
     marked = per_day.withColumn("_first", first_day)
     return marked.groupBy("stage_day").agg(

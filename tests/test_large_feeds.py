@@ -1,5 +1,8 @@
 """Loads and reports whose tasks must stay small when the feed is large."""
 
+from pyspark.sql import functions as F
+
+from podium.plans.monitoring import duplicate_delivery_report
 from podium.sources.io import read_raw_csv, write_csv_text
 
 
@@ -21,3 +24,13 @@ def test_csv_without_line_breaks_in_values_is_read_in_parts(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_delivery_report_does_not_shuffle_texts(spark):
+    rows = [(1, "x", None), (1, "x", None), (2, "x", None), (2, None, "x"), (2, "", "x")]
+    feed = spark.createDataFrame(rows, "day int, a string, b string")
+    feed = feed.select(F.date_add(F.lit("2024-07-23").cast("date"), F.col("day")).alias("stage_day"), "a", "b")
+    report = duplicate_delivery_report(feed, ["a", "b"])
+    assert sorted(tuple(r)[1:] for r in report.collect()) == [(2, 1, 1, 0), (3, 3, 0, 1)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2" in plan
