@@ -8,6 +8,9 @@ replaces that day's partition and nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +32,31 @@ def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+@contextmanager
+def _open_files(spark: SparkSession, most: int = 100) -> Iterator[None]:
+    """Let each task write up to ``most`` partitions side by side, so that it need not sort its rows by partition."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def replace_day_partitions(df: DataFrame, path: str, day_col: str = "stage_day", days: list | None = None) -> None:
     """Overwrite the partitions of ``days`` with the rows of ``df``; other days stay as they were.
 
     A day in ``days`` without rows in ``df`` is left empty, so nothing of an earlier
     load of it remains. By default only the days present in ``df`` are replaced.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    with _open_files(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day_col)
+            .parquet(path)
+        )
     if days:
         filled = set(staged_days(df, day_col))
         for day in days:

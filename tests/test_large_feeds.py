@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from podium.plans.monitoring import duplicate_delivery_report
 from podium.sources.io import read_raw_csv, write_csv_text
+from podium.sources.staging import replace_day_partitions
 
 
 def test_csv_without_line_breaks_in_values_is_read_in_parts(spark, tmp_path):
@@ -34,3 +35,15 @@ def test_delivery_report_does_not_shuffle_texts(spark):
     assert sorted(tuple(r)[1:] for r in report.collect()) == [(2, 1, 1, 0), (3, 3, 0, 1)]
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert "sha2" in plan
+
+
+def test_day_partitions_are_written_without_sorting_rows(spark, tmp_path):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    days = spark.range(50).select("id", F.date_add(F.lit("2024-07-24").cast("date"), (F.col("id") % 5).cast("int")).alias("stage_day"))
+    replace_day_partitions(days, str(tmp_path / "days"))
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(str(tmp_path / "days")).groupBy("stage_day").count().where("count = 10").count() == 5
