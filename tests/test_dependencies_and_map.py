@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from podium.operators.dependencies import column_dependencies
+from podium.operators.dependencies import _follows, column_dependencies
 from podium.plans import map_sections
 
 NAMES = list("hgfedcba")  # not in the order of the alphabet
@@ -63,6 +63,14 @@ def test_one_contradiction_between_distant_rows_is_enough(spark):
     assert pairs(broken) == whole - {("a", None, "b")}
 
 
+def test_a_dependency_follows_only_over_columns_that_always_have_a_value():
+    steps = [(0, 0, 1), (1, 2, 3)]
+    everywhere, itself = [0b1111] * 4, [1 << i for i in range(4)]
+    assert _follows(0, 2, 3, steps, everywhere)
+    assert not _follows(0, 2, 3, steps, itself)  # column 1 may lack a value
+    assert not _follows(0, 0, 3, steps, everywhere)
+
+
 def test_tables_without_dependencies(spark):
     empty = spark.createDataFrame([], "a string, b string")
     assert column_dependencies(empty, {n: F.col(n) for n in "ab"}).collect() == []
