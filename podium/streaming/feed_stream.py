@@ -105,26 +105,25 @@ def stream_country_medal_counts(spark: SparkSession, landing_dir: str, out_dir:
 def stream_dedup_deliveries(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Each distinct row content once, with its first staged day and first extraction time.
 
-    Content is the 46-column tuple (NULLs equal). The state keeps every content
-    seen, so copies arriving any number of days later are recognised; a later
-    copy can only lower the two minima, which the update log records.
+    Content is the 46-column tuple (NULLs equal). Each batch logs its own contents once,
+    and equal contents of all batches are merged when the log is read. So copies arriving
+    any number of days later are recognised, and no state grows with the stream.
     """
-    source = read_landing(spark, landing_dir, files_per_batch)
-    firsts = source.groupBy(*FEED_COLUMNS).agg(
-        F.min("stage_day").alias("first_stage_day"), F.min("extracted_at").alias("first_extracted_at")
-    )
+
+    def firsts(rows: DataFrame, day: str, extracted: str) -> DataFrame:
+        return rows.groupBy(*FEED_COLUMNS).agg(
+            F.min(day).alias("first_stage_day"), F.min(extracted).alias("first_extracted_at")
+        )
+
     log = f"{out_dir}/updates"
+    write = _batch_writer(log)
+    source = read_landing(spark, landing_dir, files_per_batch)
     _run(
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(log))
+        source.writeStream.foreachBatch(lambda batch, batch_id: write(firsts(batch, "stage_day", "extracted_at"), batch_id))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/dedup")
     )
-    log_schema = T.StructType(firsts.schema.fields + [T.StructField("batch_id", T.IntegerType())])
-    keyed = _read_or_empty(spark, log, log_schema).withColumn("_content", F.struct(*FEED_COLUMNS))
-    best = keyed.groupBy("_content").agg(
-        F.min("first_stage_day").alias("first_stage_day"), F.min("first_extracted_at").alias("first_extracted_at")
-    )
-    return best.select(*[F.col("_content")[c].alias(c) for c in FEED_COLUMNS], "first_stage_day", "first_extracted_at")
+    log_schema = firsts(source, "stage_day", "extracted_at").schema
+    return firsts(_read_or_empty(spark, log, log_schema), "first_stage_day", "first_extracted_at")
 
 
 def late_flag(max_delay_days: int = 1):
