@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from zlib import crc32
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from podium.llm.rows import append_columns
+from podium.llm.rows import append_columns, materialise
 
 #: Kind, pattern, group that holds the secret, and its fewest characters.
 RULES = (
@@ -40,6 +40,7 @@ DIGIT = re.compile(r"[0-9]")  # a candidate has one
 AROUND = 24  # characters of context on either side
 WIDTH, DEPTH, FILTERS = 5, 8, 24  # characters that a filter sees, numbers for each character, filters
 AT_ONCE = 1 << 16  # characters that are scored together
+LEVELS = 100  # steps in which log odds are counted, for each unit
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
 CASE = StructType([*SPAN.fields, *(StructField(part, BinaryType()) for part in ("before", "inner", "after"))])
@@ -100,6 +101,16 @@ def _padded(cases: list[tuple[bytes, bytes, bytes]]) -> tuple[np.ndarray, np.nda
     return codes.reshape(-1, size), (place >= before) & (place < until)
 
 
+def _alike(sizes: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Places of cases of like length, up to ``most`` together and fewer where they are long."""
+    order, start = np.argsort(sizes, kind="stable"), 0
+    while start < len(order):
+        some = order[start : start + most]
+        fit = np.arange(1, len(some) + 1) * np.maximum(sizes[some], 1) <= AT_ONCE
+        yield some[: max(1, int(fit.sum()))]
+        start += max(1, int(fit.sum()))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
@@ -134,13 +145,10 @@ class Network:
     def scores(self, cases: list[tuple[bytes, bytes, bytes]]) -> np.ndarray:
         """Log odds that each case, given by its text before, inside and after, is a secret."""
         sizes = np.array([sum(map(len, case)) for case in cases], np.int64)
-        found, order, start = np.zeros(len(cases)), np.argsort(sizes), 0
-        while start < len(cases):  # cases of like length together
-            fit = np.arange(1, len(cases) - start + 1) * np.maximum(sizes[order[start:]], 1) <= AT_ONCE
-            some = order[start : start + max(1, int(fit.sum()))]
+        found = np.zeros(len(cases))
+        for some in _alike(sizes, AT_ONCE):
             pooled = self._forward(*_padded([cases[i] for i in some]))[-1]
             found[some] = pooled @ self.weights["unit"] + self.weights["offset"]
-            start += len(some)
         return found
 
     def slopes(self, codes: np.ndarray, inner: np.ndarray, error: Callable) -> dict[str, np.ndarray]:
@@ -183,80 +191,148 @@ class SecretModel:
         return _sigmoid(self.slope * self.network.scores(cases) + self.offset)
 
 
-def _calibrated(scores: np.ndarray, secret: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that make log odds fit how often held-out cases are secrets, by Newton's method."""
-    secrets = secret.sum()
+def _calibrated(scores: np.ndarray, secret: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that make log odds fit how often held-out cases are secrets, by Newton's method.
+
+    Each score stands for ``times`` cases.
+    """
+    secrets, others = times[secret].sum(), times[~secret].sum()
     # Softened labels keep the fit finite where the network tells all cases apart.
-    target = np.where(secret, (secrets + 1) / (secrets + 2), 1 / (len(secret) - secrets + 2))
-    sides, line = np.stack([scores / max(1, scores.std()), np.ones(len(scores))], axis=1), np.zeros(2)
+    target = np.where(secret, (secrets + 1) / (secrets + 2), 1 / (others + 2))
+    spread = max(1, float(np.sqrt(np.cov(scores, fweights=times, bias=True))))
+    sides, line = np.stack([scores / spread, np.ones(len(scores))], axis=1), np.zeros(2)
     for _ in range(50):
         likely = _sigmoid(sides @ line)
-        curve = (sides * (likely * (1 - likely) + 1e-6)[:, None]).T @ sides + 1e-6 * np.eye(2)
-        line += np.clip(np.linalg.solve(curve, sides.T @ (target - likely)), -2, 2)
-    return float(line[0] / max(1, scores.std())), float(line[1])
-
+        curve = (sides * (times * (likely * (1 - likely) + 1e-6))[:, None]).T @ sides + 1e-6 * np.eye(2)
+        line += np.clip(np.linalg.solve(curve, sides.T @ (times * (target - likely))), -2, 2)
+    return float(line[0] / spread), float(line[1])
 
-def fit(
-    kinds: list[str | None], cases: list[tuple[bytes, bytes, bytes]], recall: float = 0.98, rounds: int = 20
-) -> SecretModel:
-    """Train on labelled cases: ``kinds`` names the kind of each secret and is null for other strings.
 
-    Secrets are also shown in the surroundings of other strings, so that a telling
-    word before them helps but is not needed. A fifth of the cases is held out for
-    calibration. The threshold is the highest probability at which at least ``recall``
-    of the held-out secrets of every kind are found. Without secrets, or without
-    other strings, the model reports nothing.
-    """
-    others = [case for kind, case in zip(kinds, cases) if kind is None]
-    network, rng = Network(), np.random.default_rng(7)
-    if not others or len(others) == len(cases):
-        return SecretModel(network)
-    labelled = [(kind, case, i % 5 == 0) for i, (kind, case) in enumerate(zip(kinds, cases))]
-    for kind, (_, inner, _), held in [x for x in labelled if x[0] is not None]:
+def _examples(cases: pa.Table, seed: int) -> list[tuple[str | None, tuple[bytes, bytes, bytes]]]:
+    """Labelled cases, and their secrets once more in the surroundings of other strings."""
+    examples = sorted(
+        ((x["kind"], (x["before"], x["inner"], x["after"])) for x in cases.to_pylist()),
+        key=lambda x: (crc32(x[1][1]), x[1], x[0] or ""),
+    )
+    others, rng = [case for kind, case in examples if kind is None], np.random.default_rng(seed)
+    for kind, (_, inner, _) in [x for x in examples if x[0] is not None and others]:
         before, _, after = others[rng.integers(len(others))]
-        labelled.append((kind, (before, inner, after), held))
-    taught = [x for x in labelled if not x[2]]
-    secret = np.array([kind is not None for kind, *_ in taught])
-    weight = np.where(secret, 0.5 / max(secret.sum(), 1), 0.5 / max((~secret).sum(), 1)) * len(taught)
-    order = np.argsort([sum(map(len, case)) for _, case, _ in taught], kind="stable")
-    batches = [order[i : i + 64] for i in range(0, len(order), 64)]
-    mean = {name: np.zeros_like(w) for name, w in network.weights.items()}
-    square, step = {name: np.zeros_like(w) for name, w in network.weights.items()}, 0
-    for _ in range(rounds):
-        for i in rng.permutation(len(batches)):
+        examples.append((kind, (before, inner, after)))
+    return examples
+
+
+@dataclass(frozen=True)
+class Descent:
+    """A network in training, with the running means of its slopes and of their squares."""
+
+    network: Network
+    mean: dict[str, np.ndarray]
+    square: dict[str, np.ndarray]
+    step: int = 0
+
+    @classmethod
+    def start(cls) -> Descent:
+        network = Network()
+        return cls(network, *({name: np.zeros_like(w) for name, w in network.weights.items()} for _ in range(2)))
+
+    def numbers(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for part in (self.network.weights, self.mean, self.square) for x in part.values()])
+
+    def replaced(self, numbers: np.ndarray, step: int) -> Descent:
+        """The same with other ``numbers``."""
+        network, start, parts = Network(), 0, []
+        for _ in range(3):
+            parts.append({})
+            for name, w in network.weights.items():
+                parts[-1][name] = numbers[start : start + w.size].reshape(w.shape).copy()
+                start += w.size
+        network.weights = parts[0]
+        return Descent(network, parts[1], parts[2], step)
+
+    def passes(self, examples: list, weight: dict[bool, float], times: int) -> Descent:
+        """Go ``times`` times through labelled examples; ``weight`` is that of secrets and of other strings."""
+        now, step, rng = self.replaced(self.numbers(), self.step), self.step, np.random.default_rng(self.step)
+        secret = np.array([kind is not None for kind, _ in examples])
+        weights = np.where(secret, weight[True], weight[False])
+        batches = list(_alike(np.array([sum(map(len, case)) for _, case in examples]), 64))
+        for i in (i for _ in range(times) for i in rng.permutation(len(batches))):
             some, step = batches[i], step + 1
-            slopes = network.slopes(
-                *_padded([taught[j][1] for j in some]), lambda p: (p - secret[some]) * weight[some] / len(some)
+            slopes = now.network.slopes(
+                *_padded([examples[j][1] for j in some]), lambda p: (p - secret[some]) * weights[some] / 64
             )
             for name, slope in slopes.items():
-                mean[name] = 0.9 * mean[name] + 0.1 * slope
-                square[name] = 0.999 * square[name] + 0.001 * slope**2
-                size = np.sqrt(square[name] / (1 - 0.999**step)) + 1e-8
-                network.weights[name] -= 0.005 * mean[name] / (1 - 0.9**step) / size
-    held = [(kind, case) for kind, case, out in labelled if out]
-    scores = network.scores([case for _, case in held])
-    model = SecretModel(network, *_calibrated(scores, np.array([kind is not None for kind, _ in held])))
-    likely = model.probabilities([case for _, case in held])
-    found = {kind: np.sort([p for (k, _), p in zip(held, likely) if k == kind]) for kind, _ in held if kind}
-    lowest = [p[int((1 - recall) * len(p))] for p in found.values()]
-    return replace(model, threshold=float(min(lowest))) if lowest else SecretModel(network)
-
-
-def train(scanned: DataFrame, sample: int = 2000) -> SecretModel:
-    """Train on the scanned texts: what the rules found is secret, every other candidate is not.
-
-    At most ``sample`` strings of each kind, each once, drawn by hashing them, reach the
-    driver with their surroundings.
+                now.mean[name] = 0.9 * now.mean[name] + 0.1 * slope
+                now.square[name] = 0.999 * now.square[name] + 0.001 * slope**2
+                size = np.sqrt(now.square[name] / (1 - 0.999**step)) + 1e-8
+                now.network.weights[name] -= 0.005 * now.mean[name] / (1 - 0.9**step) / size
+        return replace(now, step=step)
+
+
+def train(
+    scanned: DataFrame, recall: float = 0.98, rounds: int = 5, passes: int = 4, together: int = 4000
+) -> SecretModel:
+    """Train on all scanned texts: what the rules found is secret, every other candidate is not.
+
+    Every different string counts, once for each of its surroundings. Secrets are also
+    shown in the surroundings of other strings, so that a telling word before them helps
+    but is not needed. In each round, tasks go ``passes`` times through about ``together``
+    cases each, all from the same network, and the mean of their networks starts the next
+    round. A fifth of the strings is held out for calibration. The threshold is the highest
+    probability at which at least ``recall`` of the held-out secrets of every kind are
+    found. Without secrets, or without other strings, the model reports nothing. Only
+    networks and counts reach the driver.
     """
-    cases = scanned.select(F.explode("cases").alias("case")).select("case.*")
-    cases = cases.groupBy("kind", "inner").agg(F.min(F.struct("before", "after")).alias("around"))
-    drawn = None
-    for kind in (*(rule[0] for rule in RULES), None):
-        some = cases.where(F.col("kind").eqNullSafe(kind)).orderBy(F.xxhash64("inner"), "inner").limit(sample)
-        drawn = some if drawn is None else drawn.union(some)
-    rows = [(r.kind, tuple(map(bytes, (r.around.before, r.inner, r.around.after)))) for r in drawn.collect()]
-    rows.sort(key=lambda row: (crc32(row[1][1]), row[1], row[0] or ""))
-    return fit([kind for kind, _ in rows], [case for _, case in rows])
+    cases = scanned.select(F.explode("cases").alias("case")).select("case.kind", "case.before", "case.inner", "case.after")
+    cases = materialise(cases.distinct().withColumn("held", F.crc32("inner") % 5 == 0), "secret-cases")
+    numbers = {(r.secret, r.held): r["count"] for r in cases.groupBy(F.isnotnull("kind").alias("secret"), "held").count().collect()}
+    secrets, others = (numbers.get((secret, False), 0) for secret in (True, False))
+    state = Descent.start()
+    if not secrets or not others:
+        return SecretModel(state.network)
+    groups = -(-sum(numbers.values()) // together)
+    cases = cases.withColumn("group", F.pmod(F.xxhash64("kind", "before", "inner", "after"), F.lit(groups)))
+    weight = {True: (secrets + others) / 2 / secrets, False: (secrets + others) / 2 / others}
+
+    for _ in range(rounds):
+
+        def taught(group: pa.Table) -> pa.Table:
+            after = state.passes(_examples(group, 7), weight, passes)
+            return pa.table({
+                "cases": pa.array([group.num_rows], pa.int64()), "step": pa.array([after.step], pa.int64()),
+                "numbers": pa.array([after.numbers()], pa.list_(pa.float64())),
+            })
+
+        after = cases.where("not held").groupBy("group").applyInArrow(taught, "cases long, step long, numbers array<double>")
+        after = after.select("cases", "step", F.posexplode("numbers").alias("place", "number"))
+        mean = after.groupBy("place").agg(
+            (F.sum(F.col("number") * F.col("cases")) / F.sum("cases")).cast("float").alias("number"), F.max("step").alias("step")
+        ).toArrow().sort_by("place")
+        state = state.replaced(mean["number"].to_numpy().astype(float), mean["step"][0].as_py())
+
+    def judged(group: pa.Table) -> pa.Table:
+        examples = _examples(group, 8)
+        levels = np.floor(np.clip(state.network.scores([case for _, case in examples]), -50, 50) * LEVELS)
+        return pa.table({"kind": pa.array([kind for kind, _ in examples], pa.string()), "level": pa.array(levels, pa.int64())})
+
+    held = cases.where("held").groupBy("group").applyInArrow(judged, "kind string, level long")
+    held = held.groupBy("kind", "level").count().toArrow().sort_by([("level", "ascending"), ("kind", "ascending")])
+    return _with_threshold(state.network, held, recall)
+
+
+def _with_threshold(network: Network, held: pa.Table, recall: float) -> SecretModel:
+    """Calibrate a network by how many held-out cases of each ``kind`` it scores at each ``level``."""
+    kinds, secret = np.array(held["kind"].to_pylist(), object), held["kind"].is_valid().to_numpy()
+    scores, times = held["level"].to_numpy() / LEVELS, held["count"].to_numpy()
+    if not secret.any():
+        return SecretModel(network)
+    model = SecretModel(network, *_calibrated(scores, secret, times))
+    likely, lowest = _sigmoid(model.slope * scores + model.offset), []
+    for kind in set(kinds[secret]):
+        some = np.flatnonzero(kinds == kind)
+        some = some[np.argsort(likely[some])]
+        reached = np.cumsum(times[some])
+        lowest.append(likely[some][np.searchsorted(reached, int((1 - recall) * reached[-1]), side="right")])
+    return replace(model, threshold=float(min(lowest)))
 
 
 def add_likely(scanned: DataFrame, model: SecretModel) -> DataFrame:

@@ -6,6 +6,7 @@ All keys and passwords in this file are made up for the tests.
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -88,6 +89,26 @@ def test_network_finds_unseen_secrets_without_a_telling_word(documents):
     assert all(r.found == r.spans for r in secret_scan.add_likely(scanned, nothing).collect())
 
 
+def test_every_string_is_learned_from(spark, monkeypatch):
+    kinds = ("assign", "access", "hex", None)
+    cases = [(kind, i, i + 12, b"the ", f"{kind}{i:08}".encode(), b" x") for i in range(2100) for kind in kinds]
+    rows = [(some,) for some in (cases[i : i + 100] for i in range(0, len(cases), 100))]
+    scanned = spark.createDataFrame(rows, secret_scan.StructType([secret_scan.StructField("cases", secret_scan.ArrayType(secret_scan.CASE))]))
+    learned = []
+    calibrate = secret_scan._with_threshold
+
+    def counted(network, held, recall):
+        learned.append({kind: sum(r["count"] for r in held.to_pylist() if r["kind"] == kind) for kind in kinds})
+        return calibrate(network, held, recall)
+
+    monkeypatch.setattr(secret_scan, "_with_threshold", counted)
+    model = secret_scan.train(scanned, rounds=1, passes=1, together=1500)  # several tasks
+    held = {kind: sum(zlib.crc32(c[4]) % 5 == 0 for c in cases if c[0] == kind) for kind in kinds}
+    # Secrets are judged in their own and in other surroundings.
+    assert learned == [{kind: n * (2 if kind else 1) for kind, n in held.items()}]
+    assert 0 < model.threshold < 1
+
+
 def test_document_table(spark, tmp_path):
     text = "é password=abc123 AKIA" + "B" * 16 + " " + "0a" * 12
     rows = [(1, text), (2, None), (3, "clean")]
