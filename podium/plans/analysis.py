@@ -53,7 +53,8 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
     athletes are therefore numbered, and each unit keeps a bitmap of them: a
     selection's athletes are the bits in the union of its units' bitmaps. Selections are reduced
     to their distinct, sorted unit sets first. So selections meet units and
-    bitmaps of 32,768 athletes each, never single athletes or rows.
+    bitmaps of 32,768 athletes each, never single athletes or rows. The bitmaps of the same
+    athletes lie together, and the selections, a small table, go to them: only counts leave.
     """
     flags = [
         F.count(F.lit(1)).alias("_n"),
@@ -96,7 +97,7 @@ def cross_filtered_report(fact: DataFrame, dim_pais: DataFrame, selections: Data
 
     set_units = sets.select("_field", "_set", F.explode("_set").alias("_unit"))
     medals = set_units.join(summary, ["_field", "_unit"]).groupBy("_field", "_set").agg(*[F.sum(c).alias(c) for c in sums])
-    together = set_units.join(bitmaps, ["_field", "_unit"]).groupBy("_field", "_set", "_bucket").agg(
+    together = bitmaps.repartition("_bucket").join(F.broadcast(set_units), ["_field", "_unit"]).groupBy("_field", "_set", "_bucket").agg(
         F.bitmap_count(F.bitmap_or_agg("_bits")).alias("_athletes")
     )
     set_measures = medals.join(

@@ -1,7 +1,10 @@
 """Loads and reports whose tasks must stay small when the feed is large."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from podium.plans.analysis import cross_filtered_report
 from podium.plans.monitoring import duplicate_delivery_report
 from podium.sources.io import read_raw_csv, write_csv_text
 from podium.sources.staging import replace_day_partitions
@@ -47,3 +50,16 @@ def test_day_partitions_are_written_without_sorting_rows(spark, tmp_path):
     assert "WriteFiles" in plan and "Sort" not in plan
     assert spark.conf.get(name) == before
     assert spark.read.parquet(str(tmp_path / "days")).groupBy("stage_day").count().where("count = 10").count() == 5
+
+
+def test_saved_selections_do_not_shuffle_athlete_bitmaps(spark):
+    rows = [("a", "x", "gold", "1", "P", "male"), ("a", "y", "gold", "1", "P", "male"), ("b", "Y", "silver", "2", "P", "female")]
+    fact = spark.createDataFrame(
+        rows, "nombre_disciplina string, nombre_deporte string, tipo_medalla string, id_atleta string, id_pais string, sexo string"
+    )
+    countries = spark.createDataFrame([("P", "Land")], "id_pais string, nombre string")
+    chosen = [(1, "nombre_deporte", ["X", "y"]), (2, "nombre_pais", ["land"]), (3, "tipo_medalla", ["gold"]), (4, "tipo_medalla", None)]
+    report = cross_filtered_report(fact, countries, spark.createDataFrame(chosen, "selection_id long, field string, chosen array<string>"))
+    assert sorted(tuple(r)[:3] for r in report.collect()) == [(1, 3, 2), (2, 3, 2), (3, 2, 1), (4, 3, 2)]
+    plan = re.sub(r"#\d+L?", "", report._jdf.queryExecution().executedPlan().toString())
+    assert "hashpartitioning(_bucket" in plan and "hashpartitioning(_field, _set, _bucket" not in plan
