@@ -5,9 +5,12 @@ import re
 from pyspark.sql import functions as F
 
 from podium.plans.analysis import cross_filtered_report
+from podium.plans.model import GOLD_TABLES, MedalModel
 from podium.plans.monitoring import duplicate_delivery_report
-from podium.sources.io import read_raw_csv, write_csv_text
+from podium.plans.publishing import compare_builds, report_tables
+from podium.sources.io import read_raw_csv, write_csv_text, write_table
 from podium.sources.staging import replace_day_partitions
+from tests.feeds import make_feed, row
 
 
 def test_csv_without_line_breaks_in_values_is_read_in_parts(spark, tmp_path):
@@ -63,3 +66,14 @@ def test_saved_selections_do_not_shuffle_athlete_bitmaps(spark):
     assert sorted(tuple(r)[:3] for r in report.collect()) == [(1, 3, 2), (2, 3, 2), (3, 2, 1), (4, 3, 2)]
     plan = re.sub(r"#\d+L?", "", report._jdf.queryExecution().executedPlan().toString())
     assert "hashpartitioning(_bucket" in plan and "hashpartitioning(_field, _set, _bucket" not in plan
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_tables_pack_hexadecimal_keys(spark, tmp_path):
+    keys = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key")).coalesce(1)
+    path = write_table(keys, str(tmp_path), "keys")
+    assert sum(file.stat().st_size for file in (tmp_path / "keys").glob("*.parquet")) < 24 * 20_000
+    assert spark.read.parquet(path).exceptAll(keys).isEmpty()
