@@ -20,15 +20,19 @@ def read_gold(spark: SparkSession, root: str) -> dict:
 
 
 def report_tables(gold: dict) -> dict:
-    """Every table of the report, from the gold tables alone."""
+    """Every table of the report, from the gold tables alone.
+
+    Only the tables that show attributes of the athlete (one row per id) join them to the fact.
+    """
     athletes = gold["dim_atleta"].select("id_atleta", "sexo", "lat_nacimiento", "lon_nacimiento")
-    fact, countries = gold["fact_medalla"].join(athletes, "id_atleta", "left"), gold["dim_pais"]
+    fact, countries = gold["fact_medalla"], gold["dim_pais"]
+    with_athletes = fact.join(athletes, "id_atleta", "left")
     return {
-        "kpi_cards": R.kpi_cards(fact, countries),
+        "kpi_cards": R.kpi_cards(with_athletes, countries),
         "medals_by_sport": R.medals_by_sport(fact),
         "medals_by_age_band": R.medals_by_age_band(fact),
         "medalist_detail": R.medalist_detail(fact, countries),
-        "medal_map_points": R.medal_map_points(fact),
+        "medal_map_points": R.medal_map_points(with_athletes),
         "country_efficiency_rank": R.country_efficiency_rank(fact, countries),
         "country_efficiency": R.country_efficiency(fact, countries),
         "discipline_list": R.discipline_list(fact),

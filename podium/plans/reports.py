@@ -111,9 +111,8 @@ def _country_names(dim_pais: DataFrame) -> DataFrame:
 def medalist_detail(fact: DataFrame, dim_pais: DataFrame) -> DataFrame:
     """Distinct (athlete, medal, sport, event, country name), each fact row paired with every name of its country."""
     cols = ["nombre_atleta", "tipo_medalla", "nombre_deporte", "nombre_evento"]
-    rows = fact.select(*cols, "id_pais").distinct()
     names = _country_names(dim_pais)
-    joined = rows.join(names, rows["id_pais"] == names["_pid"], "inner")
+    joined = fact.select(*cols, "id_pais").join(F.broadcast(names), F.col("id_pais") == F.col("_pid"), "inner")
     return joined.select(*cols, "nombre_pais").distinct().orderBy("nombre_atleta")
 
 

@@ -77,3 +77,14 @@ def test_stored_tables_pack_hexadecimal_keys(spark, tmp_path):
     path = write_table(keys, str(tmp_path), "keys")
     assert sum(file.stat().st_size for file in (tmp_path / "keys").glob("*.parquet")) < 24 * 20_000
     assert spark.read.parquet(path).exceptAll(keys).isEmpty()
+
+
+def test_reports_join_athletes_only_for_their_attributes(spark):
+    rows = make_feed(spark, [row(), row(medalist_wikidata_id="Q7", sex_or_gender="male")])
+    reports = report_tables(MedalModel(rows).tables(GOLD_TABLES) | {"fact_medalla": spark.createDataFrame(
+        [("Q1", "Ana", "gold", "x", "y", "z", "Q100")],
+        "id_atleta string, nombre_atleta string, tipo_medalla string, nombre_deporte string, nombre_evento string, "
+        "nombre_disciplina string, id_pais string",
+    ).withColumn("fecha_nacimiento", F.lit("1990-01-01").cast("date"))})
+    joined = {name for name, table in reports.items() if "Join" in plan_of(table)}
+    assert joined == {"kpi_cards", "medal_map_points", "medalist_detail", "country_efficiency_rank", "country_efficiency"}
