@@ -64,17 +64,20 @@ def compare_builds(development: dict, production: dict) -> DataFrame:
     """Per gold table, the keys found in one build only, changed, and equal.
 
     A key is equal when both builds hold the same rows of it equally often. NULL is
-    a key like any other. Rows are counted before they are shuffled.
+    a key like any other. Rows are counted before they are shuffled, and keys and
+    texts are compared by 128-bit digests.
     """
 
     def compare(name: str) -> DataFrame:
-        columns = development[name].columns
+        texts = [c for c, kind in development[name].dtypes if kind == "string"]
+        others = [c for c in development[name].columns if c not in texts]
+        digests = [F.unhex(F.md5(TABLE_KEYS[name])).alias("_key"), F.unhex(F.md5(F.to_json(F.struct(*texts)))).alias("_texts")]
         sides = [
-            build[name].select(*columns, F.lit(dev).alias("_dev"), F.lit(1 - dev).alias("_prod"))
+            build[name].select(*digests, *others, F.lit(dev).alias("_dev"), F.lit(1 - dev).alias("_prod"))
             for build, dev in ((development, 1), (production, 0))
         ]
-        rows = sides[0].union(sides[1]).groupBy(*columns).agg(F.sum("_dev").alias("_dev"), F.sum("_prod").alias("_prod"))
-        keys = rows.groupBy(TABLE_KEYS[name]).agg(
+        rows = sides[0].union(sides[1]).groupBy("_key", "_texts", *others).agg(F.sum("_dev").alias("_dev"), F.sum("_prod").alias("_prod"))
+        keys = rows.groupBy("_key").agg(
             (F.sum("_dev") > 0).alias("_in_dev"),
             (F.sum("_prod") > 0).alias("_in_prod"),
             F.bool_and(F.col("_dev") == F.col("_prod")).alias("_same"),

@@ -88,3 +88,12 @@ def test_reports_join_athletes_only_for_their_attributes(spark):
     ).withColumn("fecha_nacimiento", F.lit("1990-01-01").cast("date"))})
     joined = {name for name, table in reports.items() if "Join" in plan_of(table)}
     assert joined == {"kpi_cards", "medal_map_points", "medalist_detail", "country_efficiency_rank", "country_efficiency"}
+
+
+def test_compared_builds_do_not_shuffle_texts(spark):
+    def gold(**changed):
+        return MedalModel(make_feed(spark, [row(**changed)])).tables(GOLD_TABLES)
+
+    found = compare_builds(gold(event_link=""), gold(event_link=None))
+    assert {r.tabla: tuple(r)[1:] for r in found.collect()}["dim_evento"] == (0, 0, 1, 0)  # an empty text is not a missing one
+    assert "hashpartitioning(_key#" in plan_of(found) and not re.search(r"hashpartitioning\([^)]*enlace_evento", plan_of(found))
