@@ -79,6 +79,20 @@ def test_stored_tables_pack_hexadecimal_keys(spark, tmp_path):
     assert spark.read.parquet(path).exceptAll(keys).isEmpty()
 
 
+def test_fact_is_not_shuffled_by_country_or_region(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, -1)  # as if every table were large
+        stored = MedalModel.from_tables(MedalModel(make_feed(spark, [row()])).tables())
+        assert stored.fact_core.count() == 1
+        plan = plan_of(stored.fact_core)
+    finally:
+        spark.conf.set(name, before)
+    assert "hashpartitioning(wikidata_id_atleta" in plan and "hashpartitioning(wikidata_id_evento" in plan
+    assert "hashpartitioning(id_nuts3_nacimiento" not in plan and plan.count("BroadcastHashJoin") >= 2
+
+
 def test_reports_join_athletes_only_for_their_attributes(spark):
     rows = make_feed(spark, [row(), row(medalist_wikidata_id="Q7", sex_or_gender="male")])
     reports = report_tables(MedalModel(rows).tables(GOLD_TABLES) | {"fact_medalla": spark.createDataFrame(
