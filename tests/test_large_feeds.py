@@ -93,6 +93,14 @@ def test_fact_is_not_shuffled_by_country_or_region(spark):
     assert "hashpartitioning(id_nuts3_nacimiento" not in plan and plan.count("BroadcastHashJoin") >= 2
 
 
+def test_fact_makes_medal_keys_after_its_joins(spark):
+    model = MedalModel(make_feed(spark, [row(), row(medalist_wikidata_id="Q7")]))
+    keys = sorted(r.id_medalla for r in model.silver_medalla.select("id_medalla").collect())
+    assert sorted(r.id_medalla for r in model.fact_medalla.select("id_medalla").collect()) == keys
+    plan = plan_of(model.fact_medalla)
+    assert plan.count("md5(") == 1 and plan.index("md5(") < plan.index("Join")
+
+
 def test_reports_join_athletes_only_for_their_attributes(spark):
     rows = make_feed(spark, [row(), row(medalist_wikidata_id="Q7", sex_or_gender="male")])
     reports = report_tables(MedalModel(rows).tables(GOLD_TABLES) | {"fact_medalla": spark.createDataFrame(
